@@ -69,17 +69,8 @@ def calendar_parts(df: DataFrame, month_col: str = "month", date_col: str = "dat
 
 
 def master_attributes(master: DataFrame) -> DataFrame:
-    """Master columns used by reports, with the ``category_structure`` key."""
-    return master.select(
-        "product_code",
-        "business_line_code",
-        "sector",
-        "business_line",
-        "category",
-        F.concat(nan_text("category"), F.lit("_"), nan_text("structure_code")).alias("structure"),
-        "brand",
-        "factory",
-    )
+    """Master columns used by reports."""
+    return master.select("product_code", *MASTER_ATTRIBUTES)
 
 
 def enrich_sales(sales: DataFrame, master: DataFrame) -> DataFrame:
@@ -90,6 +81,10 @@ def enrich_sales(sales: DataFrame, master: DataFrame) -> DataFrame:
     broadcasts it when its measured size allows and shuffles otherwise.
     """
     joined = sales.join(master_attributes(master), "product_code", "left")
+    # ``structure`` is built after the join so an unmatched code reads nan_nan.
+    joined = joined.withColumn(
+        "structure", F.concat(nan_text("category"), F.lit("_"), nan_text("structure_code"))
+    )
     return calendar_parts(joined).select(*ENRICHED_COLUMNS)
 
 

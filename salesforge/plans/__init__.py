@@ -24,11 +24,15 @@ def sql_names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
 
 
+JOB_MODULES = ("reports", "profile")
+
+
 def jobs() -> dict:
-    from salesforge.plans import reports
+    import importlib
 
     out = {}
-    for mod in (reports,):
+    for modname in JOB_MODULES:
+        mod = importlib.import_module(f"salesforge.plans.{modname}")
         for name in getattr(mod, "__all__", None) or dir(mod):
             fn = getattr(mod, name)
             if callable(fn) and getattr(fn, "__module__", None) == mod.__name__ and not name.startswith(("_", "load_")):

@@ -53,14 +53,17 @@ def duck_query(sql: str, tables_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(v.tolist())
+        v = v.tolist()
+        if isinstance(v, float) and math.isnan(v):
+            return None
+        return tuple(v) if isinstance(v, list) else v
     if isinstance(v, list):
         return tuple(v)
     if isinstance(v, pd.Timestamp):
