@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Competition metric constants: gamma weighs the forecast volume, lam the
 # bias term, eps guards the division; the baseline normalises the score.
@@ -35,10 +35,12 @@ class ForecastConfig:
     category_round_cap: int = 1500
     # Rounds and learning-rate scale actually run per boosted fit.  The presets
     # above stay the documented caps; these keep a local run to minutes.
-    max_rounds: int = 30
+    max_rounds: int = 20
+    min_rate: float = 0.3
     patience: int = 50
+    # Independent fits submitted side by side (fold × member).
+    parallel_fits: int = 8
     include_zero_flag: bool = False
-    members: dict = field(default_factory=dict)
 
     @property
     def horizon_end(self) -> dt.date:

@@ -66,6 +66,8 @@ def normalised_score(g: Column, baseline: float = BASELINE_GROUP_RWMAPE, eps: fl
 def pair_with_actuals(forecasts: DataFrame, actuals: DataFrame, pred: str = "quantity") -> DataFrame:
     """Inner pairing by ID; nulls on either side count as 0."""
     a = actuals.select("ID", "unique_code", F.coalesce(F.col("quantity"), F.lit(0.0)).alias("y"))
+    if "unique_code" in forecasts.columns:
+        forecasts = forecasts.drop("unique_code")
     return forecasts.join(a, "ID", "inner").withColumn("p", F.coalesce(F.col(pred).cast("double"), F.lit(0.0)))
 
 

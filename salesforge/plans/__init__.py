@@ -24,7 +24,7 @@ def sql_names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
 
 
-JOB_MODULES = ("reports", "profile", "lifecycle", "series", "scoring", "exports")
+JOB_MODULES = ("reports", "profile", "lifecycle", "series", "scoring", "exports", "forecast")
 
 
 def jobs() -> dict:
