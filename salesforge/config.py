@@ -35,8 +35,8 @@ class ForecastConfig:
     category_round_cap: int = 1500
     # Rounds and learning-rate scale actually run per boosted fit.  The presets
     # above stay the documented caps; these keep a local run to minutes.
-    max_rounds: int = 20
-    min_rate: float = 0.3
+    max_rounds: int = 10
+    min_rate: float = 0.4
     patience: int = 50
     # Independent fits submitted side by side (fold × member).
     parallel_fits: int = 8
