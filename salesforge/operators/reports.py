@@ -103,13 +103,15 @@ def dimension_summary(
     aggs.append(F.count("quantity").alias("records"))
     aggs += [F.countDistinct(c).alias(name) for name, c in distinct.items()]
     per = rows.groupBy(dim).agg(*aggs)
-    grand = per.agg(F.sum("total")).scalar()
-    ranked = rank_all(per, "total", dim)
+    # One row per dimension value: the rank and the grand total share one
+    # single-partition window over that small table, so the fact table is
+    # scanned once.
+    ranked = rank_all(per, "total", dim).withColumn("_grand", F.sum("total").over(Window.partitionBy()))
     cols = [dim, round2("total").alias("total"), round2("mean").alias("mean")]
     if with_std:
         cols.append(round2("std").alias("std"))
     cols += ["records", *distinct.keys()]
-    cols += [round2(F.lit(100.0) * safe_div(F.col("total"), grand)).alias("percent"), "rank"]
+    cols += [round2(F.lit(100.0) * safe_div(F.col("total"), F.col("_grand"))).alias("percent"), "rank"]
     return ranked.select(*cols)
 
 
@@ -177,26 +179,29 @@ SHARE_DIMS = {"market": 10, "category": 5, "factory": 5, "brand": 5}
 
 
 def share_with_other(enriched: DataFrame, dims: dict[str, int] = SHARE_DIMS) -> DataFrame:
-    """Top values plus one ``Other`` row (present even at 0); shares of the dimension total."""
+    """Top values plus one ``Other`` row (present even at 0); shares of the dimension total.
+
+    Each dimension is aggregated once; ranking, the Other bucket and the
+    shares work on the per-value totals.
+    """
     parts = []
+    spark = enriched.sparkSession
     for dim, k in dims.items():
-        totals = value_totals(enriched, dim)
-        grand = totals.agg(total_of("total")).scalar()
-        top = top_k(totals, "total", dim, k)
-        kept = top.agg(total_of("total")).scalar()
-        other = enriched.sparkSession.range(1).select(
-            F.lit("Other").alias("value"),
-            F.lit(k + 1).cast("int").alias("rank"),
-            (grand - kept).alias("total"),
+        ranked = rank_all(value_totals(enriched, dim), "total", dim)
+        bucket = ranked.select(
+            F.when(F.col("rank") <= k, F.col(dim)).otherwise(F.lit("Other")).alias("value"),
+            F.when(F.col("rank") <= k, F.col("rank")).otherwise(F.lit(k + 1)).alias("rank"),
+            "total",
         )
-        both = top.select(F.col(dim).alias("value"), "rank", "total").unionByName(other)
+        empty_other = spark.range(1).select(F.lit("Other").alias("value"), F.lit(k + 1).alias("rank"), F.lit(0.0).alias("total"))
+        grouped = bucket.unionByName(empty_other).groupBy("value", "rank").agg(F.sum("total").alias("total"))
         parts.append(
-            both.select(
+            grouped.select(
                 F.lit(dim).alias("dimension"),
                 "value",
-                "rank",
+                F.col("rank").cast("int"),
                 "total",
-                (F.lit(100.0) * safe_div(F.col("total"), grand)).alias("share"),
+                (F.lit(100.0) * safe_div(F.col("total"), F.sum("total").over(Window.partitionBy()))).alias("share"),
             )
         )
     return _union(parts)

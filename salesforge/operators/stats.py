@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesforge.operators.ranking import global_running_sum, top_k
+from salesforge.session import cut_lineage
 
 
 _ALL = "\u0000all"
@@ -150,21 +151,53 @@ def chi2_sf(x: float, df: int) -> float:
     return min(1.0, total)
 
 
-@F.pandas_udf(T.DoubleType())
-def _chi2_sf_udf(x: pd.Series, df: pd.Series) -> pd.Series:
-    return pd.Series([chi2_sf(float(a), int(b)) if pd.notna(a) and pd.notna(b) else None for a, b in zip(x, df)])
+def _erfc(z):
+    """Complementary error function for z >= 0 (Chebyshev fit, fractional error < 1.2e-7)."""
+    t = 1.0 / (1.0 + 0.5 * z)
+    # Coefficients of the published rational Chebyshev approximation, in order.
+    coeffs = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
+              0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277]
+    poly = F.lit(coeffs[-1])
+    for c in reversed(coeffs[:-1]):
+        poly = F.lit(c) + t * poly
+    return t * F.exp(-z * z + poly)
 
 
-def kruskal_wallis(values: DataFrame, group: str, value: str = "quantity") -> DataFrame:
-    """H statistic with tie correction and its chi-square p-value over ``group``.
+def chi2_sf_column(x, df):
+    """Chi-square upper tail as a Spark expression, for whole degrees of freedom.
 
-    Works on (value, group) counts: the mid-rank of a value is the count of
-    smaller values plus (ties + 1) / 2, taken from a running count over the
-    distinct values in order.
+    Even df: e^(−x/2)·Σ_{i<df/2} (x/2)^i/i!.  Odd df: erfc(√(x/2)) plus
+    √(2x/π)·e^(−x/2) times a finite series; both sums are array aggregates.
     """
-    counts = values.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("v"), group).agg(
-        F.count(F.lit(1)).alias("c")
+    half = F.floor(df / 2).cast("int")
+    empty = F.array().cast("array<int>")
+    even_steps = F.when(half > 1, F.sequence(F.lit(1), half - 1)).otherwise(empty)
+    even = F.exp(-x / 2) * F.aggregate(
+        even_steps,
+        F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("total")),
+        lambda acc, i: F.struct(
+            (acc["term"] * (x / 2) / i).alias("term"), (acc["total"] + acc["term"] * (x / 2) / i).alias("total")
+        ),
+        lambda acc: acc["total"],
     )
+    odd_steps = F.when(half > 0, F.sequence(F.lit(1), half)).otherwise(empty)
+    series = F.aggregate(
+        odd_steps,
+        F.struct(F.lit(1.0).alias("term"), F.lit(0.0).alias("total")),
+        lambda acc, i: F.struct((acc["term"] * x / (2 * i + 1)).alias("term"), (acc["total"] + acc["term"]).alias("total")),
+        lambda acc: acc["total"],
+    )
+    odd = _erfc(F.sqrt(x / 2)) + F.sqrt(2 * x / math.pi) * F.exp(-x / 2) * series
+    value = F.when(df % 2 == 0, even).otherwise(odd)
+    return F.when(df <= 0, F.lit(None)).when(x <= 0, F.lit(1.0)).otherwise(F.least(value, F.lit(1.0)))
+
+
+def kruskal_from_counts(counts: DataFrame, group: str) -> DataFrame:
+    """H statistic with tie correction and its chi-square p-value from ``(v, group, c)`` counts.
+
+    The mid-rank of a value is the count of smaller values plus (ties + 1) / 2,
+    taken from a running count over the distinct values in order.
+    """
     ties = counts.groupBy("v").agg(F.sum("c").alias("t"))
     ranked = global_running_sum(ties, [F.col("v").asc()], "t", running="cum", total="N")
     ranked = ranked.withColumn("mid", F.col("cum") - F.col("t") + (F.col("t") + 1) / 2.0)
@@ -178,23 +211,43 @@ def kruskal_wallis(values: DataFrame, group: str, value: str = "quantity") -> Da
     corr = F.lit(1.0) - tie_sum / (F.pow(n_all, 3) - n_all)
     h = F.when(corr > 0, h_raw / corr)
     out = stat.select(F.col("groups").cast("int"), n_all.cast("bigint").alias("n"), h.alias("h"))
-    return out.withColumn("p_value", _chi2_sf_udf(F.col("h"), F.col("groups") - 1)).withColumn(
+    return out.withColumn("p_value", chi2_sf_column(F.col("h"), F.col("groups") - 1)).withColumn(
         "significant", F.col("p_value") < 0.05
     )
 
 
+def kruskal_wallis(values: DataFrame, group: str, value: str = "quantity") -> DataFrame:
+    """Kruskal-Wallis across the values of ``group`` over non-null ``value`` rows."""
+    counts = values.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("v"), group).agg(
+        F.count(F.lit(1)).alias("c")
+    )
+    return kruskal_from_counts(cut_lineage(counts), group)
+
+
 def kruskal_top_groups(enriched: DataFrame, dims: tuple[str, ...] = ("market", "category"), k: int = 10) -> DataFrame:
-    """Kruskal-Wallis across the k largest values of each dimension."""
+    """Kruskal-Wallis across the k largest values of each dimension.
+
+    One scan reduces the rows of every dimension to (dimension, value,
+    quantity, count); totals for the top-k choice and the test itself both
+    read that small checkpointed table.
+    """
+    tagged = enriched.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(d).alias("dim"), F.col(d).alias("value"), F.col("quantity").alias("v")) for d in dims])
+        ).alias("r")
+    ).select("r.*")
+    counts = cut_lineage(
+        tagged.where(F.col("value").isNotNull() & F.col("v").isNotNull())
+        .groupBy("dim", "value", "v")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
     parts = []
     for dim in dims:
-        totals = (
-            enriched.where(F.col(dim).isNotNull())
-            .groupBy(dim)
-            .agg(F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("total"))
-        )
-        top = top_k(totals, "total", dim, k).select(dim)
-        rows = enriched.join(F.broadcast(top), dim, "left_semi")
-        parts.append(kruskal_wallis(rows, dim).select(F.lit(dim).alias("dimension"), "*"))
+        mine = counts.where(F.col("dim") == dim)
+        totals = mine.groupBy("value").agg(F.sum(F.col("v") * F.col("c")).alias("total"))
+        top = top_k(totals, "total", "value", k).select("value")
+        sample = mine.join(F.broadcast(top), "value", "left_semi").select("v", "value", "c")
+        parts.append(kruskal_from_counts(sample, "value").select(F.lit(dim).alias("dimension"), "*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -65,6 +65,13 @@ def test_chi2_tail_matches_numeric_integral(df_):
     assert ST.chi2_sf(x, df_) == pytest.approx(np.trapezoid(dens, grid), rel=1e-5)
 
 
+@pytest.mark.parametrize("x", [0.3, 2.634409, 7.3, 25.0, 60.0])
+@pytest.mark.parametrize("df_", [1, 2, 3, 8, 9])
+def test_chi2_tail_column_matches_python(spark, x, df_):
+    got = spark.range(1).select(ST.chi2_sf_column(F.lit(x), F.lit(df_)).alias("p")).collect()[0]["p"]
+    assert got == pytest.approx(ST.chi2_sf(x, df_), rel=1e-6, abs=1e-12)
+
+
 def test_decomposition_matches_numpy(spark):
     rng = np.random.default_rng(3)
     months = np.arange(34)
