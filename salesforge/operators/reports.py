@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesforge.functions.columns import clip_at_zero, round2, safe_div
+from salesforge.operators.quantiles import box_stats
 from salesforge.operators.ranking import global_running_sum, rank_all, top_k
 
 
@@ -338,6 +339,28 @@ def period_totals(sales: DataFrame) -> DataFrame:
     return months.unionByName(years.select(F.lit("year").alias("grain"), "period", "total"))
 
 
+def monthly_total_spread(sales: DataFrame) -> DataFrame:
+    """Box statistics of the clipped monthly totals that share each calendar month.
+
+    The totals are one row per observed month, so the per-calendar-month
+    quantile windows run over a few years of rows each.
+    """
+    per = sales.groupBy("month").agg(total_of(clip_at_zero("quantity")).alias("total"))
+    per = per.select(F.month("month").cast("int").alias("month_of_year"), "total")
+    box = box_stats(per, "total", ["month_of_year"])
+    return box.select(
+        "month_of_year",
+        F.col("n").cast("bigint").alias("months"),
+        "min",
+        "q1",
+        "median",
+        "q3",
+        "max",
+        "lower_whisker",
+        "upper_whisker",
+    )
+
+
 def seasonal_profile(sales: DataFrame) -> DataFrame:
     """Mean quantity per row by calendar month and by quarter, with row counts."""
     by_month = sales.groupBy(F.month("date").alias("value")).agg(

@@ -105,6 +105,11 @@ def period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.period_totals(load_sales(spark, tables_dir))
 
 
+def monthly_total_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the total of a calendar month varies across the years."""
+    return R.monthly_total_spread(load_sales(spark, tables_dir))
+
+
 def seasonal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.seasonal_profile(load_sales(spark, tables_dir))
 
