@@ -215,8 +215,14 @@ def lifespan_by_category(master: DataFrame, k: int = 15) -> DataFrame:
 
 
 def sku_activity(enriched: DataFrame) -> DataFrame:
-    span_days = enriched.agg(F.datediff(F.max("date"), F.min("date"))).scalar()
-    span = span_days / DAYS_PER_MONTH
+    """Per-SKU totals, zero rows, first and last sale, active months and markets.
+
+    Distinct months and markets are exact set sizes: each set is bounded by
+    the calendar and the market list, and combines map-side, so a SKU with a
+    third of all rows still ships one small set per task, and one shuffle
+    suffices.  The date span is a scalar subquery over a light min/max scan.
+    """
+    span = enriched.agg(F.datediff(F.max("date"), F.min("date"))).scalar() / DAYS_PER_MONTH
     per = enriched.groupBy("product_code").agg(
         F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("total"),
         F.avg("quantity").alias("mean"),
@@ -224,8 +230,8 @@ def sku_activity(enriched: DataFrame) -> DataFrame:
         F.count_if(F.col("quantity") == 0).alias("zero_count"),
         F.min("date").alias("first_sale"),
         F.max("date").alias("last_sale"),
-        F.countDistinct("month").alias("active_months"),
-        F.countDistinct("market").alias("markets"),
+        F.size(F.collect_set("month")).cast("bigint").alias("active_months"),
+        F.size(F.collect_set("market")).cast("bigint").alias("markets"),
     )
     return per.select(
         "product_code",

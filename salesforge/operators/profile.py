@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from salesforge.functions.columns import clip_at_zero, safe_div
 from salesforge.operators.quantiles import (
     box_stats,
+    box_stats_from_counts,
     cumulative_counts,
     exact_quantiles,
     histogram,
@@ -22,6 +23,7 @@ from salesforge.operators.quantiles import (
     value_counts,
 )
 from salesforge.operators.ranking import rank_all
+from salesforge.session import cut_lineage
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -239,11 +241,22 @@ def quantity_density(feed: DataFrame, points: int = 200) -> DataFrame:
 
 
 def quantity_box_stats(sales: DataFrame) -> DataFrame:
-    """Box statistics of raw quantity per market and overall (market null)."""
+    """Box statistics of raw quantity per market and overall (market null).
+
+    One scan reduces the rows to (market, quantity, count), null quantities
+    included so markets without values still get a row; the per-market and
+    overall statistics both read that checkpointed table.
+    """
     cols = ["market", "n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker", "outliers"]
-    markets = sales.select("market").distinct()
-    per = markets.join(box_stats(sales, "quantity", ["market"]), "market", "left").fillna(0, ["n", "outliers"])
-    overall = box_stats(sales, "quantity").withColumn("market", F.lit(None).cast("string"))
+    all_counts = cut_lineage(
+        sales.groupBy("market", F.col("quantity").cast("double").alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    )
+    counts = all_counts.where(F.col("v").isNotNull())
+    markets = all_counts.select("market").distinct()
+    per = markets.join(box_stats_from_counts(counts, ["market"]), "market", "left").fillna(0, ["n", "outliers"])
+    overall = box_stats_from_counts(counts.groupBy("v").agg(F.sum("c").alias("c"))).withColumn(
+        "market", F.lit(None).cast("string")
+    )
     return per.select(*cols).unionByName(overall.select(*cols)).select(
         "market",
         F.col("n").cast("bigint"),

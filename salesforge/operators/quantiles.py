@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesforge.operators.ranking import global_running_sum
+from salesforge.session import cut_lineage
 
 
 def value_counts(df: DataFrame, value: str | Column, keys: list[str] = ()) -> DataFrame:
@@ -65,13 +66,15 @@ def exact_quantiles(df: DataFrame, value: str | Column, probs: dict[str, float],
     return cum.groupBy(*keys).agg(F.max("n").alias("n"), *quantile_aggs(probs))
 
 
-def box_stats(df: DataFrame, value: str | Column, keys: list[str] = ()) -> DataFrame:
-    """Quartiles, whiskers at the furthest values within 1.5 IQR, and the outlier count.
+def box_stats_from_counts(counts: DataFrame, keys: list[str] = ()) -> DataFrame:
+    """Quartiles, whiskers and outlier count from ``(keys..., v, c)`` value counts.
 
-    With no keys the statistics form one row; it is attached to the value
-    counts through a constant key, a one-row broadcast.
+    Each whisker is the furthest value inside its fence (1.5 IQR beyond the
+    quartile), so the values outside the whiskers are exactly the values
+    outside the fences: one join of the counts with the quartiles gives both
+    whiskers and the outlier count.  The quartile table has one row per key;
+    with no keys it is a one-row broadcast.
     """
-    counts = value_counts(df, value, keys)
     cum = cumulative_counts(counts, keys)
     gk = list(keys) or ["_g"]
     if not keys:
@@ -87,23 +90,21 @@ def box_stats(df: DataFrame, value: str | Column, keys: list[str] = ()) -> DataF
     joined = counts.join(side, gk, "inner")
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    whisk = joined.groupBy(*gk).agg(
+    out = joined.groupBy(*gk, "n", "min", "max", "q1", "median", "q3", "iqr").agg(
         F.min(F.when(F.col("v") >= lo_fence, F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= hi_fence, F.col("v"))).alias("upper_whisker"),
+        F.coalesce(F.sum(F.when((F.col("v") < lo_fence) | (F.col("v") > hi_fence), F.col("c"))), F.lit(0)).alias(
+            "outliers"
+        ),
     )
-    if not keys:
-        whisk = F.broadcast(whisk)
-    outside = counts.join(whisk, gk, "inner")
-    n_out = outside.groupBy(*gk).agg(
-        F.coalesce(
-            F.sum(F.when((F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker")), F.col("c"))),
-            F.lit(0),
-        ).alias("outliers")
-    )
-    out = q.join(whisk, gk, "inner").join(n_out, gk, "inner")
     return out.drop("_g") if not keys else out
 
 
+def box_stats(df: DataFrame, value: str | Column, keys: list[str] = ()) -> DataFrame:
+    """Box statistics of ``value`` per key; the input is scanned once into checkpointed value counts."""
+    return box_stats_from_counts(cut_lineage(value_counts(df, value, keys)), keys)
+
+
 def histogram(values: DataFrame, bins: int, variant: str) -> DataFrame:
     """Equal-width bins from the least to the greatest value; the last bin is closed.
 
