@@ -22,7 +22,7 @@ from salesforge.operators.quantiles import (
     quantile_aggs,
     value_counts,
 )
-from salesforge.operators.ranking import rank_all
+from salesforge.operators.ranking import global_running_sum, rank_all
 from salesforge.session import cut_lineage
 
 
@@ -335,13 +335,25 @@ def zero_rate_by_dimension(enriched: DataFrame, dims: tuple[str, ...] = ("market
 def sample_rows(df: DataFrame, n: int = 50000, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, repeatable for a seed.
 
-    Rows are ordered by a seeded hash of all their columns (ties by the
-    columns themselves) and the first n are kept: each task keeps its own
-    best n, so at most n rows per task reach the final merge.
+    The sample is the n rows with the smallest seeded hash of all their
+    columns (ties by the columns themselves).  A histogram of the top 16
+    hash bits, at most 65,536 rows, gives the smallest hash prefix that holds
+    n rows; only rows up to that prefix are ranked, by the distributed
+    running count, and the first n kept.  No task ever holds more than its
+    range of the candidates, whatever n is.
     """
     cols = df.columns
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    return df.orderBy(h, *[F.col(c).asc_nulls_first() for c in cols]).limit(n)
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
+    # The shift is arithmetic, so prefixes keep the order of the signed hash.
+    prefix = F.shiftright(F.col("_h"), 48)
+    hist = hashed.groupBy(prefix.alias("_b")).agg(F.count(F.lit(1)).alias("_c"))
+    # The histogram has at most 2^16 rows, so one ordered window over it is cheap.
+    upto = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    cut = hist.withColumn("_cum", F.sum("_c").over(upto)).where(F.col("_cum") >= n).agg(F.min("_b")).scalar()
+    candidates = hashed.where(cut.isNull() | (prefix <= cut)).withColumn("_one", F.lit(1))
+    order = [F.col("_h").asc(), *[F.col(c).asc_nulls_first() for c in cols]]
+    ranked = global_running_sum(candidates, order, "_one", running="_pos", position="_p", total="_n")
+    return ranked.where(F.col("_pos") <= n).select(*cols)
 
 
 def key_overlap(sales_codes: DataFrame, master_codes: DataFrame) -> DataFrame:
