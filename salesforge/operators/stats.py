@@ -2,21 +2,18 @@
 
 Series are long frames ``(key, date, x)``.  Decomposition and autocorrelation
 are window and aggregate expressions per key.  The partial autocorrelation
-turns each key's 13 autocorrelations into the Durbin-Levinson recursion with
-a vectorised pandas function over the small per-key arrays.  The
-Kruskal-Wallis statistic comes from value counts and mid-ranks, and only its
-one result row per test meets the chi-square tail.
+runs the Durbin-Levinson recursion over each key's 13 autocorrelations as an
+array aggregate.  The Kruskal-Wallis statistic comes from value counts and
+mid-ranks, and its chi-square tail is a closed-form expression.  Nothing
+leaves the JVM.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from salesforge.operators.ranking import global_running_sum, top_k
 from salesforge.session import cut_lineage
@@ -87,40 +84,42 @@ def acf_arrays(series: DataFrame, key: str = "market", lags: int = 12) -> DataFr
     return sums.select(key, "n", F.array(*r).alias("r"))
 
 
-def durbin_levinson(r: np.ndarray) -> list[float]:
-    """Partial autocorrelations from autocorrelations r_0..r_K (Yule-Walker)."""
-    k_max = len(r) - 1
-    out = [1.0]
-    phi = np.zeros(k_max + 1)
-    for k in range(1, k_max + 1):
-        if k == 1:
-            pk = r[1]
-        else:
-            num = r[k] - np.dot(phi[1:k], r[k - 1 : 0 : -1])
-            den = 1.0 - np.dot(phi[1:k], r[1:k])
-            pk = num / den if den != 0 else float("nan")
-        new = phi.copy()
-        new[k] = pk
-        for j in range(1, k):
-            new[j] = phi[j] - pk * phi[k - j]
-        phi = new
-        out.append(float(pk))
-    return out
-
+def durbin_levinson_column(r: Column, lags: int) -> Column:
+    """Partial autocorrelations 0..lags from the autocorrelations ``r`` (Yule-Walker), as one expression.
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
-def _pacf_udf(r: pd.Series) -> pd.Series:
-    def one(a):
-        if a is None or any(v is None or (isinstance(v, float) and math.isnan(v)) for v in a):
-            return None
-        return durbin_levinson(np.asarray(a, dtype=float))
-
-    return r.apply(one)
+    Durbin-Levinson recursion: φ_kk = (r_k − Σ_{j<k} φ_j·r_{k−j}) / (1 − Σ_{j<k} φ_j·r_j)
+    and φ_j ← φ_j − φ_kk·φ_{k−j} for j < k.  The coefficient array and the
+    output so far are the state of an array aggregate over k = 1..lags, so it
+    runs in the JVM.  A null or NaN autocorrelation gives a null result; a
+    zero denominator gives null from that lag on.
+    """
+    zeros = F.array_repeat(F.lit(0.0), lags + 1)
+    start = F.struct(zeros.alias("phi"), F.array(F.lit(1.0)).alias("out"))
+    positions = F.sequence(F.lit(0), F.lit(lags))
+
+    def step(acc, k):
+        phi = acc["phi"]
+        before = F.filter(F.sequence(F.lit(1), k), lambda j: j < k)
+        num = F.get(r, k) - F.aggregate(before, F.lit(0.0), lambda t, j: t + F.get(phi, j) * F.get(r, k - j))
+        den = F.lit(1.0) - F.aggregate(before, F.lit(0.0), lambda t, j: t + F.get(phi, j) * F.get(r, j))
+        pk = F.when(den != 0, num / den)
+        updated = F.transform(
+            positions,
+            lambda i: F.when(i == k, pk)
+            .when((i >= 1) & (i < k), F.get(phi, i) - pk * F.get(phi, k - i))
+            .otherwise(F.get(phi, i)),
+        )
+        return F.struct(updated.alias("phi"), F.concat(acc["out"], F.array(pk)).alias("out"))
+
+    steps = F.sequence(F.lit(1), F.lit(lags)) if lags >= 1 else F.array().cast("array<int>")
+    result = F.aggregate(steps, start, step, lambda acc: acc["out"])
+    bad = F.exists(r, lambda x: x.isNull() | F.isnan(x))
+    return F.when(r.isNull() | bad, F.lit(None)).otherwise(result)
 
 
 def pacf(series: DataFrame, key: str = "market", lags: int = 12) -> DataFrame:
     """Partial autocorrelations 0..lags per key with the ±1.96/√n band."""
-    arr = acf_arrays(series, key, lags).withColumn("p", _pacf_udf("r"))
+    arr = acf_arrays(series, key, lags).withColumn("p", durbin_levinson_column(F.col("r"), lags))
     rows = arr.select(key, "n", F.posexplode_outer("p").alias("lag", "pacf"))
     rows = rows.where(F.col("lag").isNotNull()).unionByName(
         arr.where(F.col("p").isNull()).select(key, "n", F.explode(F.sequence(F.lit(0), F.lit(lags))).alias("lag"), F.lit(None).cast("double").alias("pacf"))

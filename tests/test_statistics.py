@@ -41,6 +41,31 @@ def test_pacf_worked_example(spark):
     assert out[2] == pytest.approx(-0.309524, abs=1e-6)
 
 
+def _pacf_by_yule_walker(r):
+    """Lag-k partial autocorrelation as the last coefficient of the order-k Yule-Walker system."""
+    out = [1.0]
+    for k in range(1, len(r)):
+        toeplitz = np.array([[r[abs(i - j)] for j in range(k)] for i in range(k)])
+        out.append(float(np.linalg.solve(toeplitz, np.asarray(r[1 : k + 1]))[-1]))
+    return out
+
+
+def test_pacf_expression_matches_yule_walker_solve(spark):
+    rng = np.random.default_rng(11)
+    x = np.cumsum(rng.normal(size=60)) + rng.normal(size=60)
+    d = x - x.mean()
+    r = [float(np.dot(d[k:], d[: len(d) - k]) / np.dot(d, d)) for k in range(13)]
+    df = spark.createDataFrame([(r,)], "r array<double>")
+    got = df.select(ST.durbin_levinson_column(F.col("r"), 12).alias("p")).collect()[0]["p"]
+    assert got == pytest.approx(_pacf_by_yule_walker(r), rel=1e-9, abs=1e-12)
+
+
+def test_pacf_expression_nulls_out_on_missing_autocorrelation(spark):
+    df = spark.createDataFrame([([1.0, None, 0.2],), ([1.0, float("nan"), 0.1],)], "r array<double>")
+    got = [row["p"] for row in df.select(ST.durbin_levinson_column(F.col("r"), 2).alias("p")).collect()]
+    assert got == [None, None]
+
+
 def test_constant_series_has_null_autocorrelation(spark):
     out = ST.acf(_series(spark, [3] * 20), lags=3).collect()
     assert all(r["acf"] is None for r in out)
