@@ -397,25 +397,43 @@ def age_sales_trend(stats: DataFrame, min_rows: int = 10) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson's r for every ordered pair of ``cols`` in one aggregate pass."""
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            tag = f"{i}_{cols.index(b)}"
-            xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
-            aggs.append(F.count(F.when(xa.isNotNull() & xb.isNotNull(), F.lit(1))).alias(f"n_{tag}"))
-            aggs.append(pearson(xa, xb).alias(f"r_{tag}"))
-            pairs.append((a, b, tag))
-    one = df.agg(*aggs)
-    structs = []
-    for a, b, tag in pairs:
-        structs.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(f"n_{tag}").alias("n"), F.col(f"r_{tag}").alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("x"), F.lit(a).alias("y"), F.col(f"n_{tag}").alias("n"), F.col(f"r_{tag}").alias("r")))
-    return one.select(F.explode(F.array(*structs)).alias("p")).select(
-        "p.x", "p.y", F.col("p.n").cast("bigint").alias("n"), F.col("p.r").alias("r")
+    """Pearson's r for every ordered pair of ``cols``.
+
+    Each row is unpivoted into one ``(pair, a, b)`` row per unordered pair,
+    and one aggregate grouped by the pair index computes every r with the
+    stable co-moment aggregates.  The few dozen pair keys combine map-side,
+    and the narrow aggregate stays in generated code however many columns
+    there are.
+    """
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    long = df.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(k).alias("pair"), F.col(a).cast("double").alias("a"), F.col(b).cast("double").alias("b"))
+                    for k, (a, b) in enumerate(pairs)
+                ]
+            )
+        ).alias("p")
+    ).select("p.*")
+    both = F.col("a").isNotNull() & F.col("b").isNotNull()
+    per = long.groupBy("pair").agg(
+        F.count(F.when(both, F.lit(1))).alias("n"), pearson(F.col("a"), F.col("b")).alias("r")
+    )
+    first = F.array(*[F.lit(a) for a, _ in pairs])[F.col("pair")]
+    second = F.array(*[F.lit(b) for _, b in pairs])[F.col("pair")]
+    ordered = per.select(
+        F.explode(
+            F.when(
+                first == second, F.array(F.struct(first.alias("x"), second.alias("y")))
+            ).otherwise(
+                F.array(F.struct(first.alias("x"), second.alias("y")), F.struct(second.alias("x"), first.alias("y")))
+            )
+        ).alias("xy"),
+        "n",
+        "r",
     )
+    return ordered.select("xy.x", "xy.y", F.col("n").cast("bigint").alias("n"), "r")
 
 
 SKU_STAT_VARIABLES = ["total_qty", "mean_qty", "std_qty", "n_markets", "n_months", "product_age_years", "cv"]
