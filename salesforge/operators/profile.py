@@ -17,7 +17,7 @@ from salesforge.operators.quantiles import (
     box_stats_from_counts,
     cumulative_counts,
     exact_quantiles,
-    histogram,
+    histograms_from_counts,
     kernel_density,
     quantile_aggs,
     value_counts,
@@ -216,21 +216,27 @@ def quantity_percentiles(feed: DataFrame, ps: tuple[int, ...] = PERCENTILES) ->
 
 
 def quantity_histograms(feed: DataFrame) -> DataFrame:
-    """Histograms of raw, log1p, clipped, clipped-positive and trimmed clipped quantity."""
-    q = feed.select(F.col("quantity").alias("v")).where(F.col("v").isNotNull())
-    clipped = q.select(clip_at_zero("v").alias("v"))
-    bounds = exact_quantiles(clipped, "v", {"p1": 0.01, "p99": 0.99})
-    p1 = bounds.select("p1").scalar()
-    p99 = bounds.select("p99").scalar()
-    return _union(
-        [
-            histogram(q, 100, "raw"),
-            histogram(q.where(F.col("v") > 0).select(F.log1p("v").alias("v")), 100, "log1p"),
-            histogram(clipped, 50, "clipped"),
-            histogram(clipped.where(F.col("v") > 0), 50, "clipped_positive"),
-            histogram(clipped.where((F.col("v") >= p1) & (F.col("v") <= p99)), 50, "clipped_trimmed"),
-        ]
-    )
+    """Histograms of raw, log1p, clipped, clipped-positive and trimmed clipped quantity.
+
+    One scan reduces the feed to checkpointed (value, count) pairs; every
+    variant, and the 1st and 99th percentiles of the trimmed one, work on
+    those pairs.
+    """
+    counts = cut_lineage(value_counts(feed, "quantity"))
+    clipped = counts.groupBy(clip_at_zero("v").alias("v")).agg(F.sum("c").alias("c"))
+    bounds = cumulative_counts(clipped).agg(
+        F.struct(*quantile_aggs({"p1": 0.01, "p99": 0.99})).alias("b")
+    ).scalar()
+    p1, p99 = bounds["p1"], bounds["p99"]
+    variants = [
+        counts.withColumn("variant", F.lit("raw")),
+        counts.where(F.col("v") > 0).select(F.log1p("v").alias("v"), "c", F.lit("log1p").alias("variant")),
+        clipped.withColumn("variant", F.lit("clipped")),
+        clipped.where(F.col("v") > 0).withColumn("variant", F.lit("clipped_positive")),
+        clipped.where((F.col("v") >= p1) & (F.col("v") <= p99)).withColumn("variant", F.lit("clipped_trimmed")),
+    ]
+    bins = {"raw": 100, "log1p": 100, "clipped": 50, "clipped_positive": 50, "clipped_trimmed": 50}
+    return histograms_from_counts(_union(variants), bins)
 
 
 def quantity_density(feed: DataFrame, points: int = 200) -> DataFrame:

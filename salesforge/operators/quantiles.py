@@ -112,25 +112,41 @@ def histogram(values: DataFrame, bins: int, variant: str) -> DataFrame:
     values are equal the range is widened to [v - 0.5, v + 0.5].
     """
     counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    rng = counts.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    lo_raw = rng.select("lo").scalar()
-    hi_raw = rng.select("hi").scalar()
-    lo = F.when(lo_raw == hi_raw, lo_raw - 0.5).otherwise(lo_raw)
-    hi = F.when(lo_raw == hi_raw, hi_raw + 0.5).otherwise(hi_raw)
-    width = (hi - lo) / F.lit(bins)
-    per_bin = counts.groupBy(
-        F.least(F.floor((F.col("v") - lo) / width) + 1, F.lit(bins)).cast("int").alias("bin")
-    ).agg(F.sum("c").alias("count"))
-    spine = (
-        values.sparkSession.range(1, bins + 1)
-        .select(F.col("id").cast("int").alias("bin"))
-        .where(lo_raw.isNotNull())
+    return histograms_from_counts(counts.withColumn("variant", F.lit(variant)), {variant: bins})
+
+
+def histograms_from_counts(tagged: DataFrame, bins: dict[str, int]) -> DataFrame:
+    """``histogram`` of several variants at once from ``(variant, v, c)`` value counts.
+
+    The ranges are one aggregate grouped by variant, one row per variant, so
+    broadcasting them is bounded by the variant list; the bin counts are one
+    more grouped aggregate.  A variant without values has no bins.
+    """
+    n_bins = F.create_map(*[x for name, b in bins.items() for x in (F.lit(name), F.lit(b))])
+    lo_raw, hi_raw = F.col("lo_raw"), F.col("hi_raw")
+    ranges = (
+        tagged.groupBy("variant")
+        .agg(F.min("v").alias("lo_raw"), F.max("v").alias("hi_raw"))
+        .select(
+            "variant",
+            n_bins[F.col("variant")].alias("bins"),
+            F.when(lo_raw == hi_raw, lo_raw - 0.5).otherwise(lo_raw).alias("lo"),
+            F.when(lo_raw == hi_raw, hi_raw + 0.5).otherwise(hi_raw).alias("hi"),
+        )
+        .withColumn("width", (F.col("hi") - F.col("lo")) / F.col("bins"))
     )
-    return spine.join(per_bin, "bin", "left").select(
-        F.lit(variant).alias("variant"),
+    bin_of = F.least(F.floor((F.col("v") - F.col("lo")) / F.col("width")) + 1, F.col("bins")).cast("int")
+    per_bin = (
+        tagged.join(F.broadcast(ranges), "variant")
+        .groupBy("variant", bin_of.alias("bin"))
+        .agg(F.sum("c").alias("count"))
+    )
+    spine = ranges.select("variant", "lo", "width", F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
+    return spine.join(per_bin, ["variant", "bin"], "left").select(
+        "variant",
         "bin",
-        (lo + (F.col("bin") - 1) * width).alias("lower"),
-        (lo + F.col("bin") * width).alias("upper"),
+        (F.col("lo") + (F.col("bin") - 1) * F.col("width")).alias("lower"),
+        (F.col("lo") + F.col("bin") * F.col("width")).alias("upper"),
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
     )
 
