@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from salesforge.functions.columns import clip_at_zero, round2, safe_div
 from salesforge.operators.quantiles import box_stats
 from salesforge.operators.ranking import global_running_sum, rank_all, top_k
+from salesforge.session import cut_lineage
 
 
 def total_of(c="quantity"):
@@ -155,25 +156,51 @@ def top_values(enriched: DataFrame, dim: str, k: int) -> DataFrame:
     return top_k(value_totals(enriched, dim), "total", dim, k)
 
 
+def dimension_totals(enriched: DataFrame, dims) -> DataFrame:
+    """``(dimension, value, total)`` for every non-null value of each dimension, from one scan.
+
+    Each row is tagged once per dimension and the tagged rows combine
+    map-side, so only one partial total per (dimension, value) and task is
+    shuffled, however hot a value is.
+    """
+    tagged = enriched.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value"), F.col("quantity").alias("q"))
+                    for d in dims
+                ]
+            )
+        ).alias("r")
+    ).select("r.*")
+    return tagged.where(F.col("value").isNotNull()).groupBy("dimension", "value").agg(total_of("q").alias("total"))
+
+
+def _rank_in_dimension(totals: DataFrame) -> DataFrame:
+    # One window partition per dimension over its per-value totals: as many
+    # rows as the dimension has values, never the fact rows.
+    w = Window.partitionBy("dimension").orderBy(F.col("total").desc_nulls_last(), F.col("value").asc())
+    return totals.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def _limit_of(dims: dict[str, int]):
+    return F.create_map(*[x for d, k in dims.items() for x in (F.lit(d), F.lit(k))])[F.col("dimension")]
+
+
 TOP_RANKING_DIMS = {"market": 15, "category": 15, "factory": 15, "brand": 15, "business_line_code": 10}
 
 
 def top_rankings(enriched: DataFrame, dims: dict[str, int] = TOP_RANKING_DIMS) -> DataFrame:
     """Top values per dimension, with each value's share of the kept rows."""
-    parts = []
-    for dim, k in dims.items():
-        top = top_values(enriched, dim, k)
-        w = Window.partitionBy()
-        parts.append(
-            top.select(
-                F.lit(dim).alias("dimension"),
-                F.col(dim).alias("value"),
-                "rank",
-                "total",
-                (F.lit(100.0) * safe_div(F.col("total"), F.sum("total").over(w))).alias("share"),
-            )
-        )
-    return _union(parts)
+    ranked = _rank_in_dimension(dimension_totals(enriched, list(dims)))
+    kept = ranked.where(F.col("rank") <= _limit_of(dims))
+    return kept.select(
+        "dimension",
+        "value",
+        "rank",
+        "total",
+        (F.lit(100.0) * safe_div(F.col("total"), F.sum("total").over(Window.partitionBy("dimension")))).alias("share"),
+    )
 
 
 SHARE_DIMS = {"market": 10, "category": 5, "factory": 5, "brand": 5}
@@ -182,52 +209,53 @@ SHARE_DIMS = {"market": 10, "category": 5, "factory": 5, "brand": 5}
 def share_with_other(enriched: DataFrame, dims: dict[str, int] = SHARE_DIMS) -> DataFrame:
     """Top values plus one ``Other`` row (present even at 0); shares of the dimension total.
 
-    Each dimension is aggregated once; ranking, the Other bucket and the
-    shares work on the per-value totals.
+    All dimensions are totalled in one scan; ranking, the Other bucket and
+    the shares work on the per-value totals.
     """
-    parts = []
+    ranked = _rank_in_dimension(dimension_totals(enriched, list(dims)))
+    k = _limit_of(dims)
+    bucket = ranked.select(
+        "dimension",
+        F.when(F.col("rank") <= k, F.col("value")).otherwise(F.lit("Other")).alias("value"),
+        F.when(F.col("rank") <= k, F.col("rank")).otherwise(k + 1).alias("rank"),
+        "total",
+    )
     spark = enriched.sparkSession
-    for dim, k in dims.items():
-        ranked = rank_all(value_totals(enriched, dim), "total", dim)
-        bucket = ranked.select(
-            F.when(F.col("rank") <= k, F.col(dim)).otherwise(F.lit("Other")).alias("value"),
-            F.when(F.col("rank") <= k, F.col("rank")).otherwise(F.lit(k + 1)).alias("rank"),
-            "total",
-        )
-        empty_other = spark.range(1).select(F.lit("Other").alias("value"), F.lit(k + 1).alias("rank"), F.lit(0.0).alias("total"))
-        grouped = bucket.unionByName(empty_other).groupBy("value", "rank").agg(F.sum("total").alias("total"))
-        parts.append(
-            grouped.select(
-                F.lit(dim).alias("dimension"),
-                "value",
-                F.col("rank").cast("int"),
-                "total",
-                (F.lit(100.0) * safe_div(F.col("total"), F.sum("total").over(Window.partitionBy()))).alias("share"),
-            )
-        )
-    return _union(parts)
+    empty_other = spark.createDataFrame(
+        [(d, "Other", kk + 1, 0.0) for d, kk in dims.items()], "dimension string, value string, rank int, total double"
+    )
+    grouped = bucket.unionByName(empty_other).groupBy("dimension", "value", "rank").agg(F.sum("total").alias("total"))
+    return grouped.select(
+        "dimension",
+        "value",
+        F.col("rank").cast("int"),
+        "total",
+        (F.lit(100.0) * safe_div(F.col("total"), F.sum("total").over(Window.partitionBy("dimension")))).alias("share"),
+    )
 
 
 def top_trends(enriched: DataFrame, dims: tuple[str, ...] = ("market", "category"), k: int = 5) -> DataFrame:
-    """Monthly totals of the top values of each dimension over the full month range."""
-    lo = enriched.agg(F.min("month")).scalar()
-    hi = enriched.agg(F.max("month")).scalar()
-    parts = []
-    for dim in dims:
-        top = top_values(enriched, dim, k).select(F.col(dim).alias("value"))
-        months = top.select("value", F.explode(F.sequence(lo, hi, F.expr("interval 1 month"))).alias("month"))
-        # The top list holds k values, a bounded broadcast.
-        sums = (
-            enriched.join(F.broadcast(top), enriched[dim] == top["value"], "left_semi")
-            .groupBy(F.col(dim).alias("value"), "month")
-            .agg(F.sum("quantity").alias("total"))
-        )
-        parts.append(
-            months.join(sums, ["value", "month"], "left").select(
-                F.lit(dim).alias("dimension"), "value", "month", "total"
-            )
-        )
-    return _union(parts)
+    """Monthly totals of the top values of each dimension over the full month range.
+
+    One scan gives (dimension, value, month) sums, null values kept so the
+    month range covers every row; the top lists, the spine and the cells all
+    read that small checkpointed table.
+    """
+    tagged = enriched.select(
+        "month",
+        "quantity",
+        F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dims])).alias("t"),
+    ).select("t.dimension", "t.value", "month", "quantity")
+    monthly = cut_lineage(
+        tagged.groupBy("dimension", "value", "month").agg(F.sum("quantity").alias("total"))
+    )
+    span = monthly.agg(F.struct(F.min("month").alias("lo"), F.max("month").alias("hi")).alias("s")).scalar()
+    totals = monthly.where(F.col("value").isNotNull()).groupBy("dimension", "value").agg(total_of("total").alias("total"))
+    top = _rank_in_dimension(totals).where(F.col("rank") <= k).select("dimension", "value")
+    spine = top.select(
+        "dimension", "value", F.explode(F.sequence(span["lo"], span["hi"], F.expr("interval 1 month"))).alias("month")
+    )
+    return spine.join(monthly, ["dimension", "value", "month"], "left").select("dimension", "value", "month", "total")
 
 
 def factory_efficiency(enriched: DataFrame, k: int = 15) -> DataFrame:
@@ -404,16 +432,26 @@ def hierarchy_rollup(enriched: DataFrame) -> DataFrame:
     return rolled.select(level.alias("level"), *keys, "total").where(F.col("level").isNotNull())
 
 
+def _market_month_cells(sales: DataFrame) -> DataFrame:
+    """Sum, non-null count and row count per (market, calendar month), checkpointed: at most 12 rows per market."""
+    return cut_lineage(
+        sales.groupBy("market", F.month("date").alias("month_of_year")).agg(
+            F.sum("quantity").alias("total"), F.count("quantity").alias("n"), F.count(F.lit(1)).alias("rows")
+        )
+    )
+
+
+def _top_markets(cells: DataFrame, k: int) -> DataFrame:
+    totals = cells.where(F.col("market").isNotNull()).groupBy("market").agg(total_of("total").alias("total"))
+    return top_k(totals, "total", "market", k).select("market")
+
+
 def market_month_matrix(sales: DataFrame, k: int = 15) -> DataFrame:
     """Top markets × calendar months; a cell with no rows is null."""
-    top = top_values(sales, "market", k).select("market")
+    cells = _market_month_cells(sales)
+    top = _top_markets(cells, k)
     grid = top.select("market", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_of_year"))
-    sums = (
-        sales.join(F.broadcast(top), "market", "left_semi")
-        .groupBy("market", F.month("date").alias("month_of_year"))
-        .agg(F.sum("quantity").alias("total"))
-    )
-    return grid.join(sums, ["market", "month_of_year"], "left").select(
+    return grid.join(cells, ["market", "month_of_year"], "left").select(
         "market", F.col("month_of_year").cast("int"), "total"
     )
 
@@ -421,19 +459,21 @@ def market_month_matrix(sales: DataFrame, k: int = 15) -> DataFrame:
 def pair_matrix(enriched: DataFrame, row_dim: str, col_dim: str, k: int = 10) -> DataFrame:
     """Totals for every pair of a top-k ``row_dim`` and a top-k ``col_dim`` value; 0 when absent.
 
-    Both top lists hold k values, so the k × k grid and its broadcasts are bounded.
+    One scan gives the totals of every (row, column) pair, null values kept,
+    checkpointed; each dimension's totals are sums over that small table.
+    Both top lists hold k values, so the k × k grid and its broadcasts are
+    bounded.
     """
-    rows_top = top_values(enriched, row_dim, k).select(row_dim)
-    cols_top = top_values(enriched, col_dim, k).select(col_dim)
+    pairs = cut_lineage(enriched.groupBy(row_dim, col_dim).agg(total_of().alias("total")))
+
+    def top_of(dim: str) -> DataFrame:
+        totals = pairs.where(F.col(dim).isNotNull()).groupBy(dim).agg(F.sum("total").alias("total"))
+        return top_k(totals, "total", dim, k).select(dim)
+
+    rows_top, cols_top = top_of(row_dim), top_of(col_dim)
     col_values = cols_top.agg(F.collect_list(col_dim)).scalar()
     grid = rows_top.select(row_dim, F.explode(col_values).alias(col_dim))
-    sums = (
-        enriched.join(F.broadcast(rows_top), row_dim, "left_semi")
-        .join(F.broadcast(cols_top), col_dim, "left_semi")
-        .groupBy(row_dim, col_dim)
-        .agg(total_of().alias("total"))
-    )
-    return grid.join(sums, [row_dim, col_dim], "left").select(
+    return grid.join(pairs, [row_dim, col_dim], "left").select(
         row_dim, col_dim, F.coalesce("total", F.lit(0.0)).alias("total")
     )
 
@@ -448,15 +488,14 @@ def factory_category_matrix(enriched: DataFrame, k: int = 10) -> DataFrame:
 
 def market_seasonality(sales: DataFrame, k: int = 5) -> DataFrame:
     """Mean quantity per row by calendar month for each top market."""
-    top = top_values(sales, "market", k).select("market")
+    cells = _market_month_cells(sales)
+    top = _top_markets(cells, k)
     grid = top.select("market", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_of_year"))
-    per = (
-        sales.join(F.broadcast(top), "market", "left_semi")
-        .groupBy("market", F.month("date").alias("month_of_year"))
-        .agg(F.avg("quantity").alias("mean"), F.count(F.lit(1)).alias("rows"))
-    )
-    return grid.join(per, ["market", "month_of_year"], "left").select(
-        "market", F.col("month_of_year").cast("int"), "mean", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
+    return grid.join(cells, ["market", "month_of_year"], "left").select(
+        "market",
+        F.col("month_of_year").cast("int"),
+        safe_div(F.col("total"), F.col("n")).alias("mean"),
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
     )
 
 
