@@ -13,7 +13,6 @@ from pyspark.sql import types as T
 
 from salesforge.functions.columns import clip_at_zero, safe_div
 from salesforge.operators.quantiles import (
-    box_stats,
     box_stats_from_counts,
     cumulative_counts,
     exact_quantiles,
