@@ -1,8 +1,8 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
-Only documents carry labels, so words get theirs first: a word, or a stem that
-starts it, is toxic if it stands in many different contexts of toxic documents
-and hardly ever in clean ones.  Counting contexts rather than occurrences keeps
+Only documents carry labels, so words get theirs first: a word is toxic if it
+stands in many different contexts of toxic documents and hardly ever in clean
+ones.  Counting contexts rather than occurrences keeps
 the private vocabulary of a text with many copies from looking toxic.  The
 chain learns from windows of those labelled words; forward-backward marginals
 then tag whole texts.
@@ -10,6 +10,7 @@ then tag whole texts.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 from salesforge.llm.text import slices, words
 
 FEATURES = 1 << 18
-STEMS = (4, 5, 6)
+STEMS = (4, 6)
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,7 @@ def chain_marginals(odds: np.ndarray, first: np.ndarray, transition: np.ndarray)
 
 
 def labelled_windows(
-    docs: DataFrame, labels: DataFrame, window: int = 40, toxic_windows: int = 20_000, clean_windows: int = 60_000
+    docs: DataFrame, labels: DataFrame, window: int = 40, toxic_windows: int = 10_000, clean_windows: int = 30_000
 ) -> DataFrame:
     """A bounded sample of word windows with their document's label.
 
@@ -109,34 +110,48 @@ def labelled_windows(
     return toxic.unionByName(cut.where("toxic = 0").orderBy(order).limit(clean_windows))
 
 
-def toxic_units(rows: list[tuple[int, list[bytes]]], least: int = 6, ratio: float = 10.0) -> set[bytes]:
-    """Words and stems that stand in at least ``least`` contexts of toxic windows
-    and are ``ratio`` times as common there as in clean ones."""
+def toxic_words(rows: list[tuple[int, list[bytes]]], surprise: float = 24.0, ratio: float = 10.0) -> set[bytes]:
+    """Words that stand in far more contexts of toxic windows than chance allows.
+
+    ``surprise`` is the least log-likelihood ratio, ``ratio`` the least excess
+    over their frequency in clean windows.
+    """
     seen: dict[bytes, tuple[set, set]] = defaultdict(lambda: (set(), set()))
     sizes = [1, 1]
-    toxic_stems = {w[:n] for toxic, ws in rows if toxic for w in ws for n in (*STEMS, len(w))}
+    suspects = {w for toxic, ws in rows if toxic for w in ws if len(w) > 2}
     for toxic, ws in rows:
         sizes[toxic] += len(ws)
         for left, word, right in zip([b"", *ws], ws, [*ws[1:], b""]):
-            for unit in {word[:n] for n in STEMS if len(word) > n} | {word}:
-                if unit in toxic_stems:
-                    seen[unit][toxic].add(hash((left, right)))
-    share = sizes[1] / sizes[0]
-    return {u for u, (clean, bad) in seen.items() if len(u) > 2 and len(bad) >= max(least, ratio * share * (len(clean) + 0.5))}
+            if word in suspects:
+                seen[word][toxic].add(hash((left, right)))
+    share = sizes[1] / sum(sizes)
+
+    def stands_out(clean: int, bad: int) -> bool:
+        usual = (clean + bad) * share
+        gain = 2 * (bad * math.log(bad / usual) + clean * math.log(max(clean, 1) / (clean + bad - usual))) if bad > usual else 0
+        return gain >= surprise and bad * (1 - share) >= ratio * share * clean
 
+    return {word for word, (clean, bad) in seen.items() if stands_out(len(clean), len(bad))}
 
-def fit_tagger(sample: list[tuple[int, str]], rounds: int = 60, penalty: float = 0.05) -> Tagger:
-    """Fits the chain by AdaGrad on the penalised likelihood of labelled windows."""
+
+def fit_tagger(sample: list[tuple[int, str]], rounds: int = 40, penalty: float = 0.05) -> Tagger:
+    """Fits the chain by AdaGrad on the penalised likelihood of labelled windows.
+
+    Windows with a toxic word are all used, next to three times as many without.
+    """
     rows = [(int(toxic), [w.strip(b".,;:!?\"'()*#%&$").lower() for w in text.encode().split()]) for toxic, text in sample]
-    units = toxic_units(rows)
+    bad_words = toxic_words(rows)
+    marked = [not bad_words.isdisjoint(ws) for _, ws in rows]
+    spare = 3 * sum(marked)
+    rows = [r for r, m in zip(rows, marked) if m] + [r for r, m in zip(reversed(rows), reversed(marked)) if not m][:spare]
     vocabulary: dict[bytes, int] = {}
     index = np.array([vocabulary.setdefault(w, len(vocabulary)) for _, ws in rows for w in ws], np.int64)
-    if not len(index) or not units:
+    if not len(index) or not bad_words:
         return Tagger(np.full(FEATURES, -2.0, np.float32), np.ones((2, 2)))
     first = np.zeros(len(index), bool)
     first[np.cumsum([0] + [len(ws) for _, ws in rows[:-1]])] = True
-    bad = np.array([any(w[:n] in units for n in (*STEMS, len(w))) for w in vocabulary])
-    truth = bad[index].astype(float)
+    bad = np.array([w in bad_words for w in vocabulary])
+    truth = bad[index] * np.repeat([float(toxic) for toxic, _ in rows], [len(ws) for _, ws in rows])
     hashed = np.array([features(w) for w in vocabulary])
     weights, bias, trans = np.zeros(FEATURES), -2.0, np.zeros((2, 2))
     pairs = np.zeros((2, 2))
@@ -161,12 +176,12 @@ class _Odds(dict):
 
     def __init__(self, weights: np.ndarray):
         super().__init__()
-        self.weights = weights
+        self.weights = weights.tolist()
 
     def __missing__(self, word: bytes) -> float:
         if len(self) >= 200_000:
             self.clear()
-        value = self[word] = float(np.exp(np.clip(sum(self.weights[i] for i in features(word)), -30, 30)))
+        value = self[word] = math.exp(max(-30.0, min(30.0, sum([self.weights[i] for i in features(word)]))))
         return value
 
 
@@ -192,8 +207,9 @@ SPAN = T.StructType([T.StructField("start", T.LongType()), T.StructField("end",
 def tag_toxicity(docs: DataFrame, tagger: Tagger, least: float = 0.5) -> DataFrame:
     """Each row of ``docs`` as struct ``row``, with ``score`` and the toxic ``spans``.
 
-    The score is the highest marginal of any word of the whole text.  A null or
-    empty text scores 0 and has no span.  Rows are never joined, so repeated
+    The score is the chance that any word of the whole text is toxic, from the
+    words' marginals of 0.05 or more, so that length alone makes no text toxic.
+    A null or empty text scores 0 and has no span.  Rows are never joined, so repeated
     rows and further columns pass through as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
@@ -213,8 +229,10 @@ def tag_toxicity(docs: DataFrame, tagger: Tagger, least: float = 0.5) -> DataFra
                 first[(ends - sizes)[sizes > 0]] = True
                 marginals, _ = chain_marginals(np.concatenate(values), first, shared.value.transition)
                 full = np.flatnonzero(sizes)
-                scores[full] = np.maximum.reduceat(marginals, (ends - sizes)[full])
-                for i in np.flatnonzero(scores >= least):
+                clean = np.log1p(-np.where(marginals < 0.05, 0, np.minimum(marginals, 1 - 1e-9)))
+                scores[full] = -np.expm1(np.add.reduceat(clean, (ends - sizes)[full]))
+                for i in np.flatnonzero(np.maximum.reduceat(marginals, (ends - sizes)[full]) >= least):
+                    i = full[i]
                     spans[i] = _spans(texts[i], marginals[ends[i] - sizes[i] : ends[i]], least)
             yield pa.RecordBatch.from_arrays(
                 [part.column("row"), pa.array(np.clip(scores, 0, 1)), pa.array(spans, arrow_span)], ["row", "score", "spans"]
