@@ -25,6 +25,7 @@ from salesforge.llm.text import WordHashes, mixed, slices, stored, windows
 
 CELLS = 17  # bits of the table of shingle counts
 SIEVE = 22  # bits of the filter for documents worth comparing
+SKETCH = 2048  # bits of the parity sketch of a set
 SINGLE = 16  # below this size every shingle is a signature by itself
 
 
@@ -38,8 +39,16 @@ def node_of(found: np.ndarray) -> int:
     return int(mixed(np.array([mixed(found * np.uint64(0x9E3779B97F4A7C15)).sum(dtype=np.uint64) + np.uint64(len(found))]))[0].view(np.int64))
 
 
+def parity(found: np.ndarray) -> bytes:
+    """One bit per cell: whether an odd number of shingles falls into it.
+
+    Sketches of two sets differ in at most as many bits as the sets do in shingles.
+    """
+    return np.packbits(np.bincount((found % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1).tobytes()
+
+
 def profile(docs: DataFrame, width: int) -> DataFrame:
-    """Per document its set size and node, and per task the counts of its shingles by cell."""
+    """Per document its set size, node and sketch, and per task the counts of its shingles by cell."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, loads = WordHashes(), np.zeros(1 << CELLS, np.int64)
@@ -52,14 +61,16 @@ def profile(docs: DataFrame, width: int) -> DataFrame:
                     part.column("doc_id"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
+                    pa.array(map(parity, sets), pa.binary()),
                     pa.nulls(len(sets), pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "node", "loads"],
+                names,
             )
         if loads.any():
-            yield pa.RecordBatch.from_pydict({"doc_id": pa.nulls(1, pa.int64()), "n_shingles": pa.nulls(1, pa.int64()), "node": pa.nulls(1, pa.int64()), "loads": pa.array([loads], pa.list_(pa.int64()))})
+            yield pa.RecordBatch.from_arrays([*[pa.nulls(1, pa.int64())] * 3, pa.nulls(1, pa.binary()), pa.array([loads], pa.list_(pa.int64()))], names)
 
-    return _raw(docs).mapInArrow(read, "doc_id long, n_shingles long, node long, loads array<long>")
+    names = ["doc_id", "n_shingles", "node", "sketch", "loads"]
+    return _raw(docs).mapInArrow(read, "doc_id long, n_shingles long, node long, sketch binary, loads array<long>")
 
 
 def _raw(docs: DataFrame) -> DataFrame:
@@ -188,22 +199,35 @@ def shingle_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return _raw(docs).mapInArrow(read, "node long, found binary").dropDuplicates(["node"])
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets really share ``percent`` of their union."""
-    held = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+def linked(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, percent: int, width: int) -> DataFrame:
+    """The pairs (a, b) whose shingle sets really share ``percent`` of their union.
+
+    Sketches first rule out most pairs; whole sets meet only for the rest.
+    """
+
+    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(-1, SKETCH // 64) for c in ("a_sketch", "b_sketch"))
+            both = batch.column("a_n").to_numpy() + batch.column("b_n").to_numpy()
+            shared = (both - np.bitwise_count(x ^ y).sum(1, dtype=np.int64)) // 2
+            yield batch.select(["a", "b"]).filter(pa.array(100 * shared >= percent * (both - shared)))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate([x, y])
+                both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)])
                 both.sort(kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
                 good.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-    return held.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
+    drawn = nodes.select("node", "n_shingles", "sketch")
+    sketched = pairs.join(drawn.toDF("a", "a_n", "a_sketch"), "a").join(drawn.toDF("b", "b_n", "b_sketch"), "b")
+    likely = stored(sketched.mapInArrow(promising, "a long, b long"), "pairs")
+    sets = stored(shingle_sets(docs, likely.select(F.explode(F.array("a", "b")).alias("node")), width), "sets")
+    held = likely.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    return stored(held.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -214,18 +238,20 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     text with fewer words is one shingle; a null or empty one has none and stays
     alone.  Repeated rows come back repeated.  Further columns are not read.
     """
-    spark = docs.sparkSession
     seen = stored(profile(docs, width), "profile")
     loads = np.zeros(1 << CELLS)
     counted = seen.where("loads is not null").select(F.posexplode("loads").alias("cell", "held")).groupBy("cell").agg(F.sum("held").alias("held"))
     for row in counted.where("held > 0").collect():  # at most one row per cell, whatever the input
         loads[row["cell"]] = row["held"]
     places = stored(shared_signatures(docs, frequency_classes(loads), percent, width), "signatures")
-    sets = stored(shingle_sets(docs, places.select("node"), width), "sets")
+    rows = seen.where("loads is null").select("doc_id", "n_shingles", "node", "sketch")
+    nodes = stored(
+        rows.where("node is not null").groupBy("node", "n_shingles").agg(F.min(F.struct("doc_id", "sketch")).alias("m")).select("node", "n_shingles", "m.*"), "nodes"
+    )
 
     central = places.where("node != c_node").where(_reachable(percent, "n", "need", "c_n", "c_need"))
     nearest = central.groupBy("node").agg(F.min(F.struct("c_need", "c_node")).alias("c")).select(F.col("node").alias("a"), F.col("c.c_node").alias("b"))
-    links = stored(linked(nearest, sets, percent), "pairs")
+    links = linked(docs, nearest, nodes, percent, width)
     joined = connected_components(links)
 
     group = joined.toDF("node", "group")
@@ -242,11 +268,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
         .select(F.greatest("a", "node").alias("a"), F.least("a", "node").alias("b"))
         .distinct()
     )
-    every = connected_components(links.union(linked(rest, sets, percent)))
+    every = connected_components(links.union(linked(docs, rest, nodes, percent, width)))
 
-    rows = seen.where("loads is null").select("doc_id", "n_shingles", "node")
-    first = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
-    named = first.join(every, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = nodes.select("node", F.col("doc_id").alias("first")).join(every, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("first").alias("component_id"))
     return rows.join(named.join(least, "component").select("node", "component_id"), "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
