@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from salesforge.llm.text import WordHashes, mixed, stored
 
-BLOCK_BYTES = 8 << 20
-SHARD_KEYS = 2_000_000
+BLOCK_BYTES = 4 << 20
+SHARD_KEYS = 1_200_000
 END = b" "  # stands for the end of a text; no word is a space
 ROLES = {"scored": 0, "counted": 1, "deleted": 2}
 BINS = 8  # bins of a probability's logarithm per power of two
@@ -33,34 +33,41 @@ BUCKETS = 24
 
 
 def blocks(docs: DataFrame, role: Column) -> DataFrame:
-    """Documents in immutable blocks of about ``BLOCK_BYTES``, each with a name of its own."""
+    """Documents of one role in immutable blocks of about ``BLOCK_BYTES``, each with a name of its own."""
     raw = docs.select(F.col("doc_id").cast("long").alias("doc_id"), role.cast("int").alias("role"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("raw"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, seq, rows, held = TaskContext.get().partitionId(), 0, [], 0
-
-        def block() -> pa.RecordBatch:
-            ids, roles, texts = zip(*rows)
-            return pa.RecordBatch.from_pydict(
-                {
-                    "block": pa.array([(part << 32) + seq], pa.int64()),
-                    "doc_ids": pa.array([ids], pa.list_(pa.int64())),
-                    "roles": pa.array([roles], pa.list_(pa.int32())),
-                    "texts": pa.array([texts], pa.list_(pa.binary())),
-                }
-            )
+        name = TaskContext.get().partitionId() << 32
+        rows: dict[int, list] = {}
+        held: dict[int, int] = {}
+
+        def block(role: int) -> pa.RecordBatch:
+            nonlocal name
+            name, held[role] = name + 1, 0
+            ids, texts = zip(*rows.pop(role))
+            kinds = {"block": pa.int64(), "role": pa.int32(), "doc_ids": pa.list_(pa.int64()), "texts": pa.list_(pa.binary())}
+            return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip((name, role, ids, texts), kinds.values())], list(kinds))
 
         for batch in batches:
-            for row in zip(*(batch.column(c) for c in ("doc_id", "role", "raw"))):
-                rows.append([x.as_py() for x in row])
-                held += len(rows[-1][2])
-                if held >= BLOCK_BYTES:
-                    yield block()
-                    seq, rows, held = seq + 1, [], 0
-        if rows:
-            yield block()
+            for doc_id, role, text in zip(*(batch.column(c) for c in ("doc_id", "role", "raw"))):
+                role, text = role.as_py(), text.as_py()
+                rows.setdefault(role, []).append((doc_id.as_py(), text))
+                held[role] = held.get(role, 0) + len(text)
+                if held[role] >= BLOCK_BYTES:
+                    yield block(role)
+        for role in list(rows):
+            yield block(role)
+
+    return stored(raw.mapInArrow(gather, "block long, role int, doc_ids array<long>, texts array<binary>"), "blocks")
+
+
+def planes(values: np.ndarray) -> bytes:
+    """Integers by place of their bytes, so that what they share compresses well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
 
-    return stored(raw.mapInArrow(gather, "block long, doc_ids array<long>, roles array<int>, texts array<binary>"), "blocks")
+def from_planes(data: bytes, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 class Block:
@@ -101,9 +108,10 @@ def count_tokens(held: DataFrame) -> DataFrame:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
                 own = Block(row["texts"], hashes)
-                role = np.repeat(np.array(row["roles"]), own.sizes)
-                tally = lambda chosen: np.bincount(np.concatenate([own.word[chosen], own.pair[chosen]]), minlength=len(own.keys)).astype("<u4")
-                counted, deleted = tally(role >= 1), tally(role == 2)
+                held_here = np.bincount(own.place, minlength=len(own.keys)).astype("<u4")
+                none = np.zeros_like(held_here)
+                counted = held_here if row["role"] else none
+                deleted = held_here if row["role"] == ROLES["deleted"] else none
                 is_word = np.zeros(len(own.keys), bool)
                 is_word[own.word] = True
                 cuts = [0, *np.searchsorted(own.keys, bounds), len(own.keys)]
@@ -112,23 +120,23 @@ def count_tokens(held: DataFrame) -> DataFrame:
                     {
                         "shard": pa.array(range(shards), pa.int32()),
                         "block": pa.array([row["block"]] * shards, pa.int64()),
-                        "keys": pa.array([own.keys[p].tobytes() for p in pieces], pa.binary()),
+                        "keys": pa.array([planes(np.diff(own.keys[p], prepend=np.uint64(0))) for p in pieces], pa.binary()),
                         "is_word": pa.array([np.packbits(is_word[p]).tobytes() for p in pieces], pa.binary()),
-                        "counts": pa.array([counted[p].tobytes() for p in pieces], pa.binary()),
-                        "deleted": pa.array([deleted[p].tobytes() for p in pieces], pa.binary()),
+                        "counts": pa.array([planes(counted[p]) for p in pieces], pa.binary()),
+                        "deleted": pa.array([planes(deleted[p]) for p in pieces], pa.binary()),
                     }
                 )
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([np.frombuffer(k, np.uint64) for k in group["keys"]])
+        keys = np.concatenate([np.cumsum(from_planes(k, "<u8"), dtype=np.uint64) for k in group["keys"]])
         sizes = [len(k) // 8 for k in group["keys"]]
         unique, place = np.unique(keys, return_inverse=True)
         word = np.zeros(len(unique), bool)
         word[place] = np.concatenate([np.unpackbits(np.frombuffer(w, np.uint8), count=n) for w, n in zip(group["is_word"], sizes)])
-        total = lambda name: np.bincount(place, np.concatenate([np.frombuffer(c, "<u4") for c in group[name]]), len(unique)).astype(np.int64)
+        total = lambda name: np.bincount(place, np.concatenate([from_planes(c, "<u4") for c in group[name]]), len(unique)).astype(np.int64)
         counts, deleted = total("counts"), total("deleted")
         cuts = np.cumsum(sizes)[:-1]
-        spread = lambda values: [x.astype("<u4").tobytes() for x in np.split(values[place], cuts)]
+        spread = lambda values: [planes(x) for x in np.split(values[place].astype("<u4"), cuts)]
         return pd.DataFrame(
             {
                 "block": group["block"], "shard": group["shard"], "counts": spread(counts), "deleted": spread(deleted),
@@ -170,14 +178,14 @@ def find_weights(held: DataFrame, counts: DataFrame, total: int, kinds: int, rou
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
                 own = Block(row["texts"], hashes)
-                seen, gone = (np.concatenate([np.frombuffer(r[c], "<u4") for r in row["replies"]]).astype(np.int64) for c in ("counts", "deleted"))
+                seen, gone = (np.concatenate([from_planes(r[c], "<u4") for r in row["replies"]]).astype(np.int64) for c in ("counts", "deleted"))
                 bucket, orders = _estimates(own, seen - gone, total, kinds)
-                chosen = np.repeat(np.array(row["roles"]) == ROLES["deleted"], own.sizes)
-                bins = np.round(np.log2(np.maximum(orders[:2, chosen], 2.0**-60)) * BINS).astype(np.int64)
-                found, many = np.unique(np.vstack([bucket[chosen], bins]), axis=1, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (*found, many)], ["bucket", "pair", "alone", "n"])
+                pair, alone = np.round(np.log2(np.maximum(orders[:2], 2.0**-60)) * BINS).astype(np.int64) + 1000
+                found, many = np.unique((bucket * 2000 + pair) * 2000 + alone, return_counts=True)
+                columns = found // 4_000_000, found // 2000 % 2000 - 1000, found % 2000 - 1000, many
+                yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in columns], ["bucket", "pair", "alone", "n"])
 
-    rows = answered(held, counts).mapInArrow(tally, "bucket long, pair long, alone long, n long")
+    rows = answered(held.where(F.col("role") == ROLES["deleted"]), counts).mapInArrow(tally, "bucket long, pair long, alone long, n long")
     table = rows.groupBy("bucket", "pair", "alone").agg(F.sum("n").alias("n")).collect()
     weights = np.full((BUCKETS, 3), 1 / 3)
     if table:
@@ -213,7 +221,7 @@ def score_texts(docs: DataFrame, role: Column) -> DataFrame:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
                 own = Block(row["texts"], hashes)
-                seen = np.concatenate([np.frombuffer(r["counts"], "<u4") for r in row["replies"]]).astype(np.int64)
+                seen = np.concatenate([from_planes(r["counts"], "<u4") for r in row["replies"]]).astype(np.int64)
                 bucket, orders = _estimates(own, seen, total, kinds)
                 mixture = np.log10((weights[bucket].T * orders).sum(0))
                 known = seen[own.word]
