@@ -13,34 +13,44 @@ from pyspark.sql import functions as F
 
 from salesforge.llm.text import WHITE_SPACE, let
 
-WIDTH = 8
+WIDTH = 8  # doubled three times from single words
 # The windows of a benchmark are broadcast up to this many rows (about 200 MB).
 BROADCAST_WINDOWS = 1_000_000
 UNITS = "mm|cm|m|km|g|kg|t|ml|l|s|min|h|inch(?:es)?|feet|miles?|pounds?|ounces?|litres?|liters?|met(?:er|re)s?|grams?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent"
-EDGE = r"[.,;:!?()\[\]\"'“”‘’]+"
+# Punctuation after a word, and before one.
+AFTER, BEFORE = r"[.,;:!?)\]\"'”’]+(?=\s|$)", r"[(\[\"'“‘]+(?=[^\s])"
 
 
 def _split(text: Column) -> Column:
-    """Words without punctuation at their edges; a word of punctuation alone stays a word."""
-    bare = F.regexp_replace(text, rf"(?<=[^\s]){EDGE}(?=\s|$)|(?<=^|\s){EDGE}(?=[^\s])", "")
-    return F.split(F.regexp_replace(bare, rf"^{WHITE_SPACE}|{WHITE_SPACE}$", ""), WHITE_SPACE)
+    """Words without the punctuation around them; punctuation that stands alone is no word."""
+    bare = F.regexp_replace(F.regexp_replace(text, AFTER, ""), BEFORE, "")
+    return F.split(F.btrim(bare, F.lit(" \t\n\v\f\r")), WHITE_SPACE)
 
 
 def template(text: Column) -> Column:
-    """The words of a text with typed placeholders, in lower case."""
-    named = F.regexp_replace(text, r"(?<=[\p{Ll}\p{Nd},] )\p{Lu}\p{Ll}+(?=[\s.,;:!?']|$)", "⟨name⟩")
-    counted = F.regexp_replace(named, r"(?<![\p{L}\p{Nd}])\p{Nd}+(?:[.,:/]\p{Nd}+)*(?![\p{L}\p{Nd}])", "⟨number⟩")
-    measured = F.regexp_replace(counted, rf"(?<=⟨number⟩ )(?:{UNITS})(?![\p{{L}}\p{{Nd}}])", "⟨unit⟩")
-    return F.transform(_split(measured), F.lower)
+    """The words of a text with typed placeholders, in lower case.
+
+    Patterns start with the character they look for and check what stands before
+    it afterwards, so most positions of a text cost one comparison.
+    """
+    named = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll}\p{Nd},] .)\p{Ll}+(?=[\s.,;:!?']|$)", "⟨name⟩")
+    counted = F.regexp_replace(named, r"\p{Nd}(?<![\p{L}\p{Nd}].)\p{Nd}*(?:[.,:/]\p{Nd}+)*(?![\p{L}\p{Nd}])", "⟨number⟩")
+    measured = F.regexp_replace(counted, rf"⟨number⟩ (?:{UNITS})(?![\p{{L}}\p{{Nd}}])", "⟨number⟩ ⟨unit⟩")
+    return _split(F.lower(measured))
+
+
+def _joined(hashes: Column, apart: int) -> Column:
+    """Hashes of two neighbouring runs of ``apart`` words make those of runs twice as long."""
+    pair = lambda h: F.transform(F.slice(h, 1, F.greatest(F.size(h) - apart, F.lit(0))), lambda x, i: F.xxhash64(x, F.get(h, i + apart)))
+    return let(hashes, pair)
 
 
 def template_windows(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per window of ``WIDTH`` template words: its place and hash, with the words."""
     words = rows.select(*keep, template(F.col("text")).alias("shape"), F.col("text"))
-    hashes = F.when(
-        F.size("shape") >= WIDTH,
-        let(F.col("shape"), lambda w: F.transform(F.sequence(F.lit(0), F.size(w) - WIDTH), lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(WIDTH)]))),
-    )
+    hashes = F.transform("shape", lambda w: F.xxhash64(w))
+    for length in (1, 2, 4):
+        hashes = _joined(hashes, length)
     return words.select(*keep, "shape", "text", F.posexplode(hashes).alias("at", "hash"))
 
 

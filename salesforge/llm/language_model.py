@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from salesforge.llm.text import WordHashes, mixed, stored
 
-BLOCK_BYTES = 4 << 20
-SHARD_KEYS = 1_200_000
+BLOCK_BYTES = 3 << 20
+SHARD_KEYS = 800_000
 END = b" "  # stands for the end of a text; no word is a space
 ROLES = {"scored": 0, "counted": 1, "deleted": 2}
 BINS = 8  # bins of a probability's logarithm per power of two
@@ -120,6 +120,7 @@ def count_tokens(held: DataFrame) -> DataFrame:
                     {
                         "shard": pa.array(range(shards), pa.int32()),
                         "block": pa.array([row["block"]] * shards, pa.int64()),
+                        "role": pa.array([row["role"]] * shards, pa.int32()),
                         "keys": pa.array([planes(np.diff(own.keys[p], prepend=np.uint64(0))) for p in pieces], pa.binary()),
                         "is_word": pa.array([np.packbits(is_word[p]).tobytes() for p in pieces], pa.binary()),
                         "counts": pa.array([planes(counted[p]) for p in pieces], pa.binary()),
@@ -139,19 +140,19 @@ def count_tokens(held: DataFrame) -> DataFrame:
         spread = lambda values: [planes(x) for x in np.split(values[place].astype("<u4"), cuts)]
         return pd.DataFrame(
             {
-                "block": group["block"], "shard": group["shard"], "counts": spread(counts), "deleted": spread(deleted),
+                "block": group["block"], "role": group["role"], "shard": group["shard"], "counts": spread(counts), "deleted": spread(deleted),
                 "tokens": counts[word].sum(), "tokens_deleted": deleted[word].sum(), "kinds": int((counts[word] > 0).sum()),
             }
         )
 
-    sent = held.mapInArrow(send, "shard int, block long, keys binary, is_word binary, counts binary, deleted binary")
-    reply = "block long, shard int, counts binary, deleted binary, tokens long, tokens_deleted long, kinds long"
+    sent = held.mapInArrow(send, "shard int, block long, role int, keys binary, is_word binary, counts binary, deleted binary")
+    reply = "block long, role int, shard int, counts binary, deleted binary, tokens long, tokens_deleted long, kinds long"
     return stored(sent.groupBy("shard").applyInPandas(add, reply), "counts")
 
 
-def answered(held: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each block with the counts of all its keys."""
-    replies = counts.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("shard", "counts", "deleted"))).alias("replies"))
+def answered(held: DataFrame, counts: DataFrame, *names: str) -> DataFrame:
+    """Each block with the named counts of all its keys."""
+    replies = counts.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("shard", *names))).alias("replies"))
     return held.join(replies, "block")
 
 
@@ -185,7 +186,8 @@ def find_weights(held: DataFrame, counts: DataFrame, total: int, kinds: int, rou
                 columns = found // 4_000_000, found // 2000 % 2000 - 1000, found % 2000 - 1000, many
                 yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in columns], ["bucket", "pair", "alone", "n"])
 
-    rows = answered(held.where(F.col("role") == ROLES["deleted"]), counts).mapInArrow(tally, "bucket long, pair long, alone long, n long")
+    mine = F.col("role") == ROLES["deleted"]
+    rows = answered(held.where(mine), counts.where(mine), "counts", "deleted").mapInArrow(tally, "bucket long, pair long, alone long, n long")
     table = rows.groupBy("bucket", "pair", "alone").agg(F.sum("n").alias("n")).collect()
     weights = np.full((BUCKETS, 3), 1 / 3)
     if table:
@@ -238,4 +240,4 @@ def score_texts(docs: DataFrame, role: Column) -> DataFrame:
                     }
                 )
 
-    return answered(held, counts).mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return answered(held, counts, "counts").mapInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
