@@ -26,21 +26,15 @@ class ForecastConfig:
     gap_months: int = 0
     lags: tuple[int, ...] = (1, 2, 3, 6, 12)
     windows: tuple[int, ...] = (3, 6, 12)
-    ensemble_strategy: str = "weighted_average"
     seed: int = 42
     refit_seed: int = 999
     # Boosting rounds used when a member is trained without early-stopping
     # history (the preset caps of the two levels).
     product_round_cap: int = 2000
     category_round_cap: int = 1500
-    # Rounds and learning-rate scale actually run per boosted fit.  The presets
-    # above stay the documented caps; these keep a local run to minutes.
-    max_rounds: int = 10
-    min_rate: float = 0.4
     patience: int = 50
     # Independent fits submitted side by side (fold × member).
     parallel_fits: int = 8
-    include_zero_flag: bool = False
 
     @property
     def horizon_end(self) -> dt.date:

@@ -64,25 +64,3 @@ def item_of_code(c="unique_code") -> Column:
 def nan_text(c) -> Column:
     """String form of a value with null written as ``nan``."""
     return F.coalesce(col(c).cast("string"), F.lit("nan"))
-
-
-def abs_err_terms(actual, pred) -> list[Column]:
-    """Aggregates needed by the rWMAPE: sum|y-p|, sum y, sum p, sum|y|, sum|p|."""
-    y, p = col(actual), col(pred)
-    return [
-        F.sum(F.abs(y - p)).alias("_sae"),
-        F.sum(y).alias("_sy"),
-        F.sum(p).alias("_sp"),
-        F.sum(F.abs(y)).alias("_say"),
-        F.sum(F.abs(p)).alias("_sap"),
-    ]
-
-
-def rwmape_from_terms(gamma: float = RWMAPE_GAMMA, lam: float = RWMAPE_LAMBDA, eps: float = RWMAPE_EPS) -> Column:
-    """rWMAPE from the aggregates of :func:`abs_err_terms`."""
-    num = F.col("_sae") + F.lit(lam) * F.abs(F.col("_sy") - F.col("_sp"))
-    den = F.col("_say") + F.lit(gamma) * F.col("_sap") + F.lit(eps)
-    return num / den
-
-
-TWO_PI = 2 * math.pi

@@ -11,6 +11,7 @@ forecasts) train the ensemble once per session.
 
 from __future__ import annotations
 
+import logging
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -66,6 +67,9 @@ def category_frame(enriched: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG) ->
     return category_series_features(panel, cfg).withColumn("unique_code", series_code("market", "category"))
 
 
+LOG = logging.getLogger(__name__)
+
+
 @dataclass
 class LevelRun:
     level: str
@@ -86,19 +90,6 @@ class LevelRun:
         return members_for(self.level)
 
 
-def _budget(spec: MemberSpec, cfg: ForecastConfig) -> tuple[int | None, float | None]:
-    """Rounds and rate actually run: the preset capped at ``cfg.max_rounds`` rounds.
-
-    When the cap binds, the rate is raised to ``cfg.min_rate`` so the capped
-    ensemble still moves from its base score.
-    """
-    if not spec.boosted:
-        return None, None
-    rounds = min(spec.boosting.rounds, cfg.max_rounds)
-    rate = spec.boosting.rate if rounds == spec.boosting.rounds else max(spec.boosting.rate, cfg.min_rate)
-    return rounds, rate
-
-
 OOF_SCHEMA = T.StructType(
     [
         T.StructField("level", T.StringType()),
@@ -117,27 +108,30 @@ def _fit_and_score(run: LevelRun, spec: MemberSpec, fold: int, train_end, val_en
     cut = F.add_months(F.lit(train_end), -cfg.gap_months)
     train = run.frame.where(F.col("date") <= cut)
     val = run.frame.where((F.col("date") > F.lit(train_end)) & (F.col("date") <= F.lit(val_end)))
-    rounds, rate = _budget(spec, cfg)
     failed = False
     best = None
+
+    def kept(pred: DataFrame) -> DataFrame:
+        return cut_lineage(
+            pred.select(
+                F.lit(run.level).alias("level"),
+                F.lit(fold).cast("int").alias("fold"),
+                F.lit(spec.name).alias("member"),
+                "unique_code",
+                "date",
+                F.col("quantity").cast("double").alias("actual"),
+                F.col("prediction").cast("double"),
+            )
+        )
+
     try:
-        fm = fit_member(spec, run.level, train, val if spec.boosted else None, cfg.seed + fold, rounds, rate)
-        pred = fm.predict(val)
+        fm = fit_member(spec, run.level, train, val if spec.boosted else None, cfg.seed + fold)
+        rows = kept(fm.predict(val))
         best = fm.best_round
     except Exception:
+        LOG.exception("member %s failed on fold %s and predicts 0", spec.name, fold)
         failed = True
-        pred = val.withColumn("prediction", F.lit(0.0))
-    rows = cut_lineage(
-        pred.select(
-            F.lit(run.level).alias("level"),
-            F.lit(fold).cast("int").alias("fold"),
-            F.lit(spec.name).alias("member"),
-            "unique_code",
-            "date",
-            F.col("quantity").cast("double").alias("actual"),
-            F.col("prediction").cast("double"),
-        )
-    )
+        rows = kept(val.withColumn("prediction", F.lit(0.0)))
     score = pooled_rwmape(rows, [], "actual", "prediction").collect()[0]
     record = {
         "level": run.level,
@@ -195,10 +189,7 @@ def refit(run: LevelRun) -> LevelRun:
     todo = [s for s in run.specs if run.weights.get(s.name, 0.0) > WEIGHT_FLOOR]
 
     def one(spec: MemberSpec) -> FittedMember:
-        rounds, rate = _budget(spec, run.cfg)
-        if spec.boosted:
-            rounds = run.refit_rounds[spec.name] if rounds is None else min(run.refit_rounds[spec.name], rounds)
-        return fit_member(spec, run.level, history, None, run.cfg.refit_seed, rounds, rate)
+        return fit_member(spec, run.level, history, None, run.cfg.refit_seed, run.refit_rounds[spec.name])
 
     with ThreadPoolExecutor(max_workers=max(1, run.cfg.parallel_fits)) as pool:
         fitted = list(pool.map(one, todo))
@@ -241,15 +232,23 @@ def forecast(run: LevelRun) -> LevelRun:
     return run
 
 
+def newest_fold(level: str, frame: DataFrame, keys: list[str], member: str, cfg: ForecastConfig) -> DataFrame:
+    """Out-of-fold rows of one member on the newest fold, without fitting any other."""
+    run = LevelRun(level, cfg, cut_lineage(frame), keys)
+    spec = next(s for s in run.specs if s.name == member)
+    return _fit_and_score(run, spec, *max(cv_folds(cfg)))[0]
+
+
 _RUNS: dict = {}
 
 
 def level_run(level: str, frame_factory, keys: list[str], tables_key: str, cfg: ForecastConfig, stage: str) -> LevelRun:
     """The memoised run of one level, advanced to ``stage`` (backtest, refit or forecast)."""
-    key = (tables_key, level, cfg)
+    built = frame_factory()
+    session = (built[0] if isinstance(built, tuple) else built).sparkSession.sparkContext.applicationId
+    key = (session, tables_key, level, cfg)
     run = _RUNS.get(key)
     if run is None:
-        built = frame_factory()
         frame, static = built if isinstance(built, tuple) else (built, None)
         run = LevelRun(level, cfg, cut_lineage(frame), keys, static)
         backtest(run)
@@ -293,6 +292,3 @@ def weights_frame(spark, runs: list[LevelRun]) -> DataFrame:
     ]
     return spark.createDataFrame(rows, schema)
 
-
-def members_fitted(run: LevelRun) -> dict[str, FittedMember]:
-    return run.refitted

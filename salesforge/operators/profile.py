@@ -137,6 +137,9 @@ def distinct_counts(name: str, df: DataFrame) -> DataFrame:
 
     def as_text(f):
         # Adding 0.0 folds -0.0 into 0.0, which compare equal as numbers.
+        # Two instants of a repeated autumn hour have one text, so they count as microseconds.
+        if isinstance(f.dataType, T.TimestampType):
+            return F.unix_micros(f.name).cast("string")
         c = F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)
         return c.cast("string")
 

@@ -113,10 +113,15 @@ def categorical_boosting_member(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def _product_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    built = EN.product_frame(load_sales(spark, tables_dir), read_product_master(spark, tables_dir), DEFAULT_CONFIG)
+    return built[0] if isinstance(built, tuple) else built
+
+
 def random_forest_member(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _newest_member(_product_run(spark, tables_dir, "backtest"), "random_forest").select(
-        "unique_code", "date", "actual", "prediction"
-    )
+    """Random forest on the newest fold of the product level."""
+    rows = EN.newest_fold("product", _product_frame(spark, tables_dir), ["market", "product_code"], "random_forest", DEFAULT_CONFIG)
+    return rows.select("unique_code", "date", "actual", "prediction")
 
 
 def squared_boosting_member(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,9 +131,14 @@ def squared_boosting_member(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def robust_linear_member(spark: SparkSession, tables_dir: str) -> DataFrame:
-    prod, cat = _runs(spark, tables_dir)
-    cols = ["level", "unique_code", "date", "actual", "prediction"]
-    return _newest_member(prod, "robust_linear").select(*cols).unionByName(_newest_member(cat, "robust_linear").select(*cols))
+    """Robust linear regression on the newest fold of both levels."""
+    built = EN.category_frame(load_enriched(spark, tables_dir), DEFAULT_CONFIG)
+    category = built[0] if isinstance(built, tuple) else built
+    parts = [
+        EN.newest_fold("product", _product_frame(spark, tables_dir), ["market", "product_code"], "robust_linear", DEFAULT_CONFIG),
+        EN.newest_fold("category", category, ["market", "category"], "robust_linear", DEFAULT_CONFIG),
+    ]
+    return parts[0].unionByName(parts[1]).select("level", "unique_code", "date", "actual", "prediction")
 
 
 def _fill(template_rows: DataFrame, forecasts: DataFrame, item_col: str) -> DataFrame:

@@ -8,8 +8,6 @@ folder when nothing names one.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -49,11 +47,6 @@ def output_root(spark: SparkSession) -> str:
     return checkpoint_root(spark).rstrip("/") + "/salesforge-output"
 
 
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the output root for one run of a job."""
-    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def cut_lineage(df: DataFrame, eager: bool = True) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)

@@ -18,7 +18,8 @@ from salesforge.sources.tables import PRODUCT_MASTER_SCHEMA
 
 VALID_FROM = dt.date(2022, 1, 1)
 VALID_TO = dt.date(2024, 10, 31)
-MARKET_PATTERN = "^[A-Z]+$"
+# The end of the text, not of its last line.
+MARKET_PATTERN = r"^[A-Z]+\z"
 
 MONTHLY_SALES_SCHEMA = T.StructType(
     [
@@ -65,7 +66,9 @@ def ingest_sales_feed(feed: DataFrame, out_dir: str) -> DataFrame:
     tagged = feed.withColumn("reason", rejection_reason())
     tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     monthly = monthly_sales(tagged.where(F.col("reason").isNull()))
-    monthly.repartition("month").write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/monthly_sales")
+    # Months split by product, so that no task writes a whole month.
+    part = F.pmod(F.hash("product_code"), F.lit(16))
+    monthly.repartition("month", part).write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/monthly_sales")
     return read_monthly_sales(spark, f"{out_dir}/monthly_sales")
 
 

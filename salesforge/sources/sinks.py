@@ -20,7 +20,7 @@ def export_summaries(spark: SparkSession, frames: dict[str, DataFrame], out_dir:
     for name, df in frames.items():
         path = f"{out_dir}/{name}"
         write_csv(df, path)
-        counts.append((name, spark.read.option("header", "true").csv(path).count()))
+        counts.append((name, spark.read.option("header", "true").option("multiLine", "true").csv(path).count()))
     schema = T.StructType([T.StructField("export", T.StringType()), T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(counts, schema)
 

@@ -5,8 +5,9 @@ rows loaded before a cut-off; version k is version k−1 with one load window
 merged in: the series-months the window touches gain its clipped sums and any
 new series gets its full month spine.  Untouched rows are carried over as
 they are.  A version is a pure function of the previous version and its
-window, and a finished version is marked, so rerunning a window after a stop
-either skips it or rewrites the identical files.
+window.  A finished version also stores the load time that it has reached: a
+later run starts there, so rows that arrive within the last load month are
+merged as well, and a version that was not finished is written again.
 """
 
 from __future__ import annotations
@@ -48,10 +49,7 @@ def read_version(spark: SparkSession, panel_dir: str, k: int) -> DataFrame:
 
 
 def write_initial_panel(feed: DataFrame, panel_dir: str, loaded_before: dt.datetime, cfg: ForecastConfig = DEFAULT_CONFIG) -> None:
-    spark = feed.sparkSession
     path = _version_path(panel_dir, 0)
-    if _exists(spark, f"{path}/_SUCCESS"):
-        return
     rows = sales_rows(feed.where(F.col("loaded_at") < F.lit(loaded_before)))
     product_panel(rows, cfg).select(*PANEL_SCHEMA.names).write.mode("overwrite").parquet(path)
 
@@ -61,17 +59,13 @@ def merge_window(
     panel_dir: str,
     k: int,
     loaded_from: dt.datetime,
-    loaded_until: dt.datetime | None,
+    loaded_until: dt.datetime,
     cfg: ForecastConfig = DEFAULT_CONFIG,
 ) -> None:
     """Write version k: version k−1 upserted with the rows loaded in [from, until)."""
     spark = feed.sparkSession
     path = _version_path(panel_dir, k)
-    if _exists(spark, f"{path}/_SUCCESS"):
-        return
-    window = F.col("loaded_at") >= F.lit(loaded_from)
-    if loaded_until is not None:
-        window = window & (F.col("loaded_at") < F.lit(loaded_until))
+    window = (F.col("loaded_at") >= F.lit(loaded_from)) & (F.col("loaded_at") < F.lit(loaded_until))
     batch = sales_rows(feed.where(window))
     prev = read_version(spark, panel_dir, k - 1)
     in_hist = (F.col("month") >= F.lit(cfg.history_start)) & (F.col("month") <= F.lit(cfg.history_end))
@@ -96,25 +90,40 @@ def merge_window(
     merged.write.mode("overwrite").parquet(path)
 
 
-def load_windows(feed: DataFrame, start: dt.datetime) -> list[tuple[dt.datetime, dt.datetime | None]]:
-    """Calendar-month load windows from ``start`` to the last load time."""
+def load_windows(feed: DataFrame, start: dt.datetime) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Calendar-month load windows from ``start`` until just after the last load time."""
     last = feed.agg(F.max("loaded_at")).collect()[0][0]
     windows = []
     lo = start
     while last is not None and lo <= last:
         y, m = (lo.year + 1, 1) if lo.month == 12 else (lo.year, lo.month + 1)
-        hi = dt.datetime(y, m, 1)
+        hi = min(dt.datetime(y, m, 1), last + dt.timedelta(microseconds=1))
         windows.append((lo, hi))
         lo = hi
-    if windows:
-        windows[-1] = (windows[-1][0], None)
     return windows
 
 
+def _reached_path(panel_dir: str, k: int) -> str:
+    return f"{panel_dir}/reached/{k:06d}"
+
+
+def _finish(spark: SparkSession, panel_dir: str, k: int, until: dt.datetime) -> None:
+    spark.createDataFrame([(until,)], "until timestamp").write.mode("overwrite").parquet(_reached_path(panel_dir, k))
+
+
 def refresh_panel(feed: DataFrame, panel_dir: str, loaded_before: dt.datetime, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Build version 0 from rows loaded before the cut, merge each later month of loads, return the latest."""
-    write_initial_panel(feed, panel_dir, loaded_before, cfg)
-    windows = load_windows(feed, loaded_before)
-    for k, (lo, hi) in enumerate(windows, start=1):
+    """Build version 0 from rows loaded before the cut, merge what was loaded since the last run, return the latest."""
+    spark = feed.sparkSession
+    finished = lambda k: _exists(spark, f"{_reached_path(panel_dir, k)}/_SUCCESS")
+    k = 0
+    if not finished(0):
+        write_initial_panel(feed, panel_dir, loaded_before, cfg)
+        _finish(spark, panel_dir, 0, loaded_before)
+    while finished(k + 1):
+        k += 1
+    reached = spark.read.parquet(_reached_path(panel_dir, k)).first()[0]
+    for lo, hi in load_windows(feed, reached):
+        k += 1
         merge_window(feed, panel_dir, k, lo, hi, cfg)
-    return read_version(feed.sparkSession, panel_dir, len(windows))
+        _finish(spark, panel_dir, k, hi)
+    return read_version(spark, panel_dir, k)
