@@ -50,7 +50,7 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes all documents as packed token ids and returns the index read back from them."""
-    segments = token_store.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_json())
+    segments = token_store.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_json(), markers=True)
     return token_store.token_index(stored(segments, "token-ids"))
 
 

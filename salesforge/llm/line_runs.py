@@ -84,14 +84,17 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
             ids, found = [], []
             for row in batch.to_pylist():
                 mine, theirs = np.array(row["hashes"]), np.array(row["source_hashes"])
-                gone = np.zeros(len(mine), bool)
+                gone, reached = np.zeros(len(mine), bool), {}
                 for pair in sorted(row["pairs"], key=lambda p: (p["at"], p["source_at"])):
                     i, j = pair["at"], pair["source_at"]
+                    if i < reached.get(i - j, 0):
+                        continue  # inside the run that an earlier place of this diagonal grew into
                     while i > 0 and j > 0 and mine[i - 1] == theirs[j - 1]:
                         i, j = i - 1, j - 1
                     length = min(len(mine) - i, len(theirs) - j)
                     differ = np.flatnonzero(mine[i : i + length] != theirs[j : j + length])
-                    gone[i : i + (differ[0] if len(differ) else length)] = True
+                    reached[i - j] = i + (int(differ[0]) if len(differ) else length)
+                    gone[i : reached[i - j]] = True
                 ids.append(row["doc_id"])
                 found.append(np.array(row["lines"])[gone])
             yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "lines": pa.array(found, pa.list_(pa.int64()))})

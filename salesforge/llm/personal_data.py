@@ -25,13 +25,15 @@ from salesforge.llm.text import slices
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
+    # Starts with a whole number only, so a long run of digits is read once.
+    "ip": re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+"),
     "card": re.compile(r"[0-9](?:[ -]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 TRIGGER = re.compile(r"[0-9@]")
 NEXT_NUMBER = re.compile(r" [ ().+-]*[0-9]")
-SOLID = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-@()")
+LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
+SOLID = LOCAL | frozenset("@()")
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\s+|.", re.S)
 LONGEST = 14  # tokens in a segment
 FEATURES = 1 << 14
@@ -77,12 +79,43 @@ def regions(text: str) -> Iterator[tuple[int, int]]:
         at, match = end, TRIGGER.search(text, end)
 
 
+def matches(kind: str, text: str, start: int, end: int) -> Iterator[re.Match]:
+    """A pattern's leftmost matches in a stretch, in time that grows with its length.
+
+    An address can only begin where the characters before its @ do, so these are
+    looked up backwards from each @ instead of being tried from every place.
+    """
+    if kind != "email":
+        yield from PATTERNS[kind].finditer(text, start, end)
+        return
+    done, at = start, text.find("@", start, end)
+    while at >= 0:
+        first = at
+        while first > done and text[first - 1] in LOCAL:
+            first -= 1
+        found = PATTERNS[kind].match(text, first, end) if first < at else None
+        if found:
+            yield found
+        done = found.end() if found else at + 1
+        at = text.find("@", done, end)
+
+
+def pieces(text: str, start: int, end: int, most: int = 2_000) -> Iterator[tuple[int, int]]:
+    """Cuts a stretch of numbers into pieces of bounded length, at spaces where it has some."""
+    while end - start > 2 * most:
+        cut = text.find(" ", start + most, start + 2 * most)
+        cut = cut if cut >= 0 else start + 2 * most
+        yield start, cut
+        start = cut
+    yield start, end
+
+
 def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Spans of the patterns' matches: those that pass their checks, and those that fail."""
     good, bad = [], []
     for start, end in regions(text):
-        for kind, pattern in PATTERNS.items():
-            for m in pattern.finditer(text, start, end):
+        for kind in PATTERNS:
+            for m in matches(kind, text, start, end):
                 (good if valid(kind, m[0]) else bad).append((kind, m.start(), m.end()))
     return good, bad
 
@@ -217,10 +250,10 @@ def all_spans(text: str, model: SpanModel, least: float = 0.9) -> tuple[list[Spa
     """Spans of the patterns, and all spans: those and the field's that touch none of them."""
     good, _ = pattern_spans(text)
     more = []
-    for start, end in regions(text):
+    for start, end in (piece for region in regions(text) for piece in pieces(text, *region)):
         if "@" not in text[start:end] and sum("0" <= c <= "9" for c in text[start:end]) < 7:
             continue
-        covered = [(a, b) for _, a, b in good if start <= a < end]
+        covered = [(a, b) for _, a, b in good if a < end and start < b]
         if len(covered) == 1 and covered[0][1] - covered[0][0] >= end - start - 2:
             continue
         edges, places, features = segments(text, start, end)

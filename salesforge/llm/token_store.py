@@ -87,19 +87,21 @@ class Encoder:
     """Encodes texts with a tokenizer file's content, remembering the ids of frequent words.
 
     A byte-level tokenizer never joins a word with what stands before its space,
-    unless three or more white-space characters meet.  So a text may be encoded
-    word by word, and texts with such runs are encoded whole.
+    unless three or more white-space characters meet, or two at the text's end.
+    So a text may be encoded word by word; those with such runs are encoded
+    whole, and so are texts that spell out one of the tokenizer's added tokens.
     """
 
     LIMIT = 400_000
 
-    def __init__(self, content: str):
+    def __init__(self, content: str, markers: bool = False):
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not markers
         rules = json.loads(content)
         cut = rules.get("pre_tokenizer") or {}
         self.by_word = rules.get("normalizer") is None and cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
-        self.long_run = re.compile(r"\s{3}")
+        added = [re.escape(t["content"]) for t in rules.get("added_tokens") or []]
+        self.undivided = re.compile("|".join([r"\s{3}", r"\s\s\Z", *added]))
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -108,7 +110,7 @@ class Encoder:
     def encode(self, texts: list[str], end: int) -> list[bytes]:
         """Little-endian 32-bit ids of each text, followed by ``end``."""
         units = [
-            [text] if not self.by_word or self.long_run.search(text) else (lambda w: [w[0], *(" " + x for x in w[1:])])(text.split(" "))
+            [text] if not self.by_word or self.undivided.search(text) else (lambda w: [w[0], *(" " + x for x in w[1:])])(text.split(" "))
             for text in texts
         ]
         missing = list({u for unit in units for u in unit} - self.known.keys())
@@ -127,15 +129,16 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(content: str) -> Encoder:
-    return Encoder(content)
+def _encoder(content: str, markers: bool = False) -> Encoder:
+    return Encoder(content, markers)
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, end: int = 2) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_json: str, end: int = 2, markers: bool = False) -> DataFrame:
     """Segments of packed ids of every whole text, in ascending order of ``doc_id``.
 
     ``tokenizer_json`` is the content of a tokenizer file, so executors need no
-    copy of it.  A null text counts as empty and holds ``end`` alone.  Repeated
+    copy of it.  A special token spelled out in a text is plain text, unless
+    ``markers`` is set: then it becomes that token.  A null text counts as empty and holds ``end`` alone.  Repeated
     ids stay as separate documents; null ids come first.  Other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
@@ -146,7 +149,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end: int = 2) -> DataFr
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = _encoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, before = _encoder(shared.value, markers), TaskContext.get().partitionId(), 0
         for seq, rows in enumerate(slices(batches, "raw", 1 << 20)):
             encoded = encoder.encode(rows.column("raw").to_pylist(), end)
             ids = np.frombuffer(b"".join(encoded), "<u4")
