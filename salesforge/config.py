@@ -33,6 +33,8 @@ class ForecastConfig:
     product_round_cap: int = 2000
     category_round_cap: int = 1500
     patience: int = 50
+    # "weighted": members count by their inverse backtest score; "mean": all alike.
+    blending: str = "weighted"
     # Independent fits submitted side by side (fold × member).
     parallel_fits: int = 8
 

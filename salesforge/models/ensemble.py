@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from salesforge.config import DEFAULT_CONFIG, ForecastConfig
 from salesforge.functions.columns import series_code
 from salesforge.models.members import FittedMember, MemberSpec, fit_member, members_for
-from salesforge.models.recursive import history_state, recursive_forecast
+from salesforge.models.recursive import history_state, recursive_forecast, restrict_history
 from salesforge.operators.features import category_series_features, label_codes, series_features
 from salesforge.operators.metrics import pooled_rwmape
 from salesforge.operators.panel import category_panel, cv_folds, product_panel
@@ -165,13 +165,17 @@ def backtest(run: LevelRun) -> LevelRun:
 
 
 def _weigh(run: LevelRun) -> None:
-    """Inverse mean-score weights summing to 1; a failed fold weighs 0; all failed gives equal weights."""
+    """Member weights that sum to 1.
+
+    They are the inverse mean scores, where a failed fold weighs 0.  If all
+    members failed, or the run blends by plain mean, the weights are equal.
+    """
     names = [s.name for s in run.specs]
     for n in names:
         vals = [r["score"] for r in run.scores if r["member"] == n]
         run.mean_scores[n] = math.inf if any(math.isinf(v) for v in vals) else sum(vals) / len(vals)
     inv = {n: (0.0 if math.isinf(m) else 1.0 / (m + 1e-9)) for n, m in run.mean_scores.items()}
-    total = sum(inv.values())
+    total = sum(inv.values()) if run.cfg.blending == "weighted" else 0.0
     run.weights = {n: (v / total if total > 0 else 1.0 / len(names)) for n, v in inv.items()}
     preset = run.cfg.product_round_cap if run.level == "product" else run.cfg.category_round_cap
     for spec in run.specs:
@@ -207,8 +211,8 @@ def blend_column(weights: dict[str, float], prefix: str = "p_"):
     return F.greatest(total, F.lit(0.0))
 
 
-def forecast(run: LevelRun) -> LevelRun:
-    """Twelve recursive months from the refitted members' weighted blend."""
+def forecast(run: LevelRun, asked: DataFrame | None = None) -> LevelRun:
+    """Twelve recursive months from the refitted members' blend, for the ``asked`` series or for all."""
     if run.level == "product":
         state = history_state(run.frame, run.keys, ["unique_code", "brand_le", "factory_le", "start_production_date"], run.cfg)
 
@@ -218,7 +222,7 @@ def forecast(run: LevelRun) -> LevelRun:
     else:
         state = history_state(run.frame, run.keys, ["unique_code", "cat_product_count", "cat_brand_diversity"], run.cfg)
         extra = None
-    state = cut_lineage(state)
+    state = cut_lineage(state if asked is None else restrict_history(state, asked, run.keys))
     used = {n: w for n, w in run.weights.items() if w > WEIGHT_FLOOR and n in run.refitted}
 
     def predict(step: DataFrame) -> DataFrame:
@@ -242,8 +246,11 @@ def newest_fold(level: str, frame: DataFrame, keys: list[str], member: str, cfg:
 _RUNS: dict = {}
 
 
-def level_run(level: str, frame_factory, keys: list[str], tables_key: str, cfg: ForecastConfig, stage: str) -> LevelRun:
-    """The memoised run of one level, advanced to ``stage`` (backtest, refit or forecast)."""
+def level_run(level: str, frame_factory, keys: list[str], tables_key: str, cfg: ForecastConfig, stage: str, asked: DataFrame | None = None) -> LevelRun:
+    """The memoised run of one level, advanced to ``stage`` (backtest, refit or forecast).
+
+    ``asked`` names the series to forecast; members always learn from all.
+    """
     built = frame_factory()
     session = (built[0] if isinstance(built, tuple) else built).sparkSession.sparkContext.applicationId
     key = (session, tables_key, level, cfg)
@@ -256,7 +263,7 @@ def level_run(level: str, frame_factory, keys: list[str], tables_key: str, cfg:
     if stage in ("refit", "forecast") and not run.refitted:
         refit(run)
     if stage == "forecast" and run.forecast is None:
-        forecast(run)
+        forecast(run, asked)
     return run
 
 

@@ -35,6 +35,11 @@ def history_state(panel: DataFrame, keys: list[str], static: list[str] = (), cfg
     return state.select(*keys, *static, F.transform("_h", lambda s: s["q"]).alias("hist"))
 
 
+def restrict_history(history: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of the series that ``asked`` names; it may name a series often."""
+    return history.join(asked.select(*keys), keys, "left_semi")
+
+
 def _window_sum(h: Column, n: int) -> Column:
     return F.aggregate(F.slice(h, -n, n), F.lit(0.0), lambda a, x: a + x)
 

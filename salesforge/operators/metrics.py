@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesforge.config import BASELINE_GROUP_RWMAPE, RWMAPE_EPS, RWMAPE_GAMMA, RWMAPE_LAMBDA
 from salesforge.functions.columns import level_of_code, market_of_code
+from salesforge.operators.ranking import global_running_sum
 
 
 def rwmape_terms(actual: str = "y", pred: str = "p") -> list[Column]:
@@ -71,6 +72,26 @@ def pair_with_actuals(forecasts: DataFrame, actuals: DataFrame, pred: str = "qua
     return forecasts.join(a, "ID", "inner").withColumn("p", F.coalesce(F.col(pred).cast("double"), F.lit(0.0)))
 
 
+def pair_by_order(forecasts: DataFrame, actuals: DataFrame, order: list[str], pred: str = "quantity") -> DataFrame:
+    """Pairs rows without a common ID by their place in ``order``, which both sides must have.
+
+    ``order`` should leave no ties.  Sides of different length raise a
+    ValueError; nulls count as 0.
+    """
+
+    sizes = forecasts.count(), actuals.count()
+    if sizes[0] != sizes[1]:
+        raise ValueError(f"{sizes[0]} forecasts cannot be paired in order with {sizes[1]} actuals")
+
+    def placed(rows: DataFrame, *columns: Column | str) -> DataFrame:
+        ranked = global_running_sum(rows.withColumn("_one", F.lit(1)), [F.col(c).asc_nulls_first() for c in order], "_one", position="_place")
+        return ranked.select("_place", *columns)
+
+    p = placed(forecasts, F.coalesce(F.col(pred).cast("double"), F.lit(0.0)).alias("p"))
+    y = placed(actuals, "unique_code", F.coalesce(F.col("quantity"), F.lit(0.0)).alias("y"))
+    return y.join(p, "_place").drop("_place")
+
+
 def repeated_entries(submissions: DataFrame) -> DataFrame:
     """Per submission: whether any ID occurs twice, and the number of such IDs."""
     per_id = submissions.groupBy("submission_id", "ID").agg(F.count(F.lit(1)).alias("_n"))

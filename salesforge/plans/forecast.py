@@ -25,6 +25,11 @@ from salesforge.functions.columns import series_code
 FORECAST_FILE_SCHEMA = "ID bigint, unique_code string, date date, quantity double"
 
 
+def _asked(spark: SparkSession, tables_dir: str, level: str, item: str) -> DataFrame:
+    """The series of one level that the template names."""
+    return route_template(read_template(spark, tables_dir)).where(F.col("level") == level).select("market", F.col("item").alias(item))
+
+
 def _product_run(spark: SparkSession, tables_dir: str, stage: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> EN.LevelRun:
     return EN.level_run(
         "product",
@@ -33,6 +38,7 @@ def _product_run(spark: SparkSession, tables_dir: str, stage: str, cfg: Forecast
         tables_dir,
         cfg,
         stage,
+        _asked(spark, tables_dir, "product", "product_code"),
     )
 
 
@@ -44,6 +50,7 @@ def _category_run(spark: SparkSession, tables_dir: str, stage: str, cfg: Forecas
         tables_dir,
         cfg,
         stage,
+        _asked(spark, tables_dir, "category", "category"),
     )
 
 
