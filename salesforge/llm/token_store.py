@@ -100,17 +100,21 @@ class Encoder:
         rules = json.loads(content)
         cut = rules.get("pre_tokenizer") or {}
         self.by_word = rules.get("normalizer") is None and cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
-        added = [re.escape(t["content"]) for t in rules.get("added_tokens") or []]
-        self.undivided = re.compile("|".join([r"\s{3}", r"\s\s\Z", *added]))
+        self.added = [t["content"] for t in rules.get("added_tokens") or []]
+        self.long_run = re.compile(r"\s{3}")
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _undivided(self, text: str) -> bool:
+        """Whether a text must be encoded whole."""
+        return not self.by_word or text[-2:].isspace() or any(a in text for a in self.added) or bool(self.long_run.search(text))
+
     def encode(self, texts: list[str], end: int) -> list[bytes]:
         """Little-endian 32-bit ids of each text, followed by ``end``."""
         units = [
-            [text] if not self.by_word or self.undivided.search(text) else (lambda w: [w[0], *(" " + x for x in w[1:])])(text.split(" "))
+            [text] if self._undivided(text) else (lambda w: [w[0], *(" " + x for x in w[1:])])(text.split(" "))
             for text in texts
         ]
         missing = list({u for unit in units for u in unit} - self.known.keys())
