@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,7 +94,7 @@ class Encoder:
     whole, and so are texts that spell out one of the tokenizer's added tokens.
     """
 
-    LIMIT = 400_000
+    LIMIT = 1_000_000
 
     def __init__(self, content: str, markers: bool = False):
         self.tokenizer = Tokenizer.from_str(content)
@@ -105,31 +107,51 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        coded = (e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in coded]
 
     def _undivided(self, text: str) -> bool:
         """Whether a text must be encoded whole."""
         return not self.by_word or text[-2:].isspace() or any(a in text for a in self.added) or bool(self.long_run.search(text))
 
-    def encode(self, texts: list[str], end: int) -> list[bytes]:
-        """Little-endian 32-bit ids of each text, followed by ``end``."""
-        units = [
-            [text] if self._undivided(text) else (lambda w: [w[0], *(" " + x for x in w[1:])])(text.split(" "))
-            for text in texts
-        ]
-        missing = list({u for unit in units for u in unit} - self.known.keys())
+    def _look_up(self, units: list[str]) -> list[bytes]:
+        missing = list(dict.fromkeys(u for u in units if u not in self.known))
         if len(self.known) + len(missing) > self.LIMIT:
             self.known.clear()
-            missing = list({u for unit in units for u in unit})
+            missing = list(dict.fromkeys(units))
         for at in range(0, len(missing), 20_000):
             some = missing[at : at + 20_000]
             self.known.update(zip(some, self._ids(some)))
-        stop = np.array([end], "<u4").tobytes()
-        out = [b"".join(map(self.known.__getitem__, unit)) + stop for unit in units]
-        for unit in units:
-            if len(unit) == 1 and len(unit[0]) > 64:
-                self.known.pop(unit[0], None)
-        return out
+        found = [self.known[u] for u in units]
+        for unit in missing:
+            if len(unit) > 64:
+                del self.known[unit]
+        return found
+
+    def _by_word(self, texts: list[str]) -> list[bytes]:
+        """Looks each distinct word up once and copies its ids to all its places."""
+        words = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        coded, begins = words.values.dictionary_encode(), words.offsets.to_numpy()
+        later = [" " + w for w in coded.dictionary.to_pylist()]
+        first = words.values.take(words.offsets[:-1]).to_pylist()
+        place = coded.indices.to_numpy().copy()
+        place[begins[:-1]] = len(later) + np.arange(len(texts))
+        units = self._look_up(later + first)
+        flat = np.frombuffer(b"".join(units), "<u4")
+        sizes = np.fromiter(map(len, units), np.int64, len(units)) // 4
+        shift, taken = np.cumsum(sizes) - sizes, sizes[place]
+        ends = np.concatenate([[0], np.cumsum(taken)])
+        ids = flat[np.arange(ends[-1]) + np.repeat(shift[place] - ends[:-1], taken)]
+        cuts = ends[begins]
+        return [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+
+    def encode(self, texts: list[str], end: int) -> list[bytes]:
+        """Little-endian 32-bit ids of each text, followed by ``end``."""
+        whole = [self._undivided(text) for text in texts]
+        at_once = iter(self._ids([t for t, w in zip(texts, whole) if w]))
+        divided = iter(self._by_word([t for t, w in zip(texts, whole) if not w]))
+        stop = struct.pack("<I", end)
+        return [next(at_once if w else divided) + stop for w in whole]
 
 
 @lru_cache(maxsize=1)
