@@ -104,7 +104,11 @@ class Encoder:
         self.by_word = rules.get("normalizer") is None and cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
         self.added = [t["content"] for t in rules.get("added_tokens") or []]
         self.long_run = re.compile(r"\s{3}")
+        self.word = re.compile(r" ?\S+")
         self.known: dict[str, bytes] = {}
+        line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.by_word = self.by_word and len(line_break) == 1
+        self.line_break = line_break[0] if self.by_word else None
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         coded = (e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
@@ -114,15 +118,29 @@ class Encoder:
         """Whether a text must be encoded whole."""
         return not self.by_word or text[-2:].isspace() or any(a in text for a in self.added) or bool(self.long_run.search(text))
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of single words, encoded as the lines of one text: a line break is always a token of its own."""
+        ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = np.flatnonzero(ids == self.line_break).tolist()
+        packed = ids.tobytes()
+        return [packed[4 * a : 4 * b] for a, b in zip([0, *(c + 1 for c in cuts)], [*cuts, len(ids)])]
+
+    def _learn(self, units: list[str]) -> None:
+        words, others = [], []
+        for unit in units:
+            (words if self.word.fullmatch(unit) else others).append(unit)
+        self.known.update(zip(others, self._ids(others)))
+        for at in range(0, len(words), 20_000):
+            some = words[at : at + 20_000]
+            self.known.update(zip(some, self._word_ids(some)))
+
     def _look_up(self, units: list[str]) -> list[bytes]:
-        missing = list(dict.fromkeys(u for u in units if u not in self.known))
+        missing = list({u for u in units if u not in self.known})
         if len(self.known) + len(missing) > self.LIMIT:
             self.known.clear()
-            missing = list(dict.fromkeys(units))
-        for at in range(0, len(missing), 20_000):
-            some = missing[at : at + 20_000]
-            self.known.update(zip(some, self._ids(some)))
-        found = [self.known[u] for u in units]
+            missing = list(set(units))
+        self._learn(missing)
+        found = list(map(self.known.__getitem__, units))
         for unit in missing:
             if len(unit) > 64:
                 del self.known[unit]
