@@ -3,15 +3,17 @@
 Quantiles are exact with linear interpolation between order statistics.  The
 values are first reduced to (value, count) pairs with a map-side combine, so
 the work scales with distinct values.  A running count over the sorted values
-locates each rank: per key with a window partitioned by the key, or, with no
-key, with the two-phase global running sum.
+locates each rank.  It is taken over all keys in one order with the two-phase
+global running sum, so no task sorts the whole of a frequent key.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesforge.operators.ranking import global_running_sum
@@ -31,16 +33,18 @@ def value_counts(df: DataFrame, value: str | Column, keys: list[str] = ()) -> Da
 
 def cumulative_counts(counts: DataFrame, keys: list[str] = ()) -> DataFrame:
     """Adds ``cum`` (inclusive running count in value order) and ``n`` per key."""
-    if keys:
-        w = Window.partitionBy(*keys).orderBy("v")
-        return counts.withColumns(
-            {
-                "cum": F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)),
-                "n": F.sum("c").over(Window.partitionBy(*keys)),
-            }
-        )
-    ranked = global_running_sum(counts, [F.col("v").asc()], "c", running="cum", total="n")
-    return ranked.drop("position")
+    order = [F.col(c).asc() for c in [*keys, "v"]]
+    ranked = global_running_sum(counts, order, "c", running="cum", total="n").drop("position")
+    if not keys:
+        return ranked
+    # Keys follow one another in the global order: what precedes a key is taken off its running counts.
+    sizes = ranked.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.sum("c").alias("_n"), F.min(F.col("cum") - F.col("c")).alias("_before")
+    )
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return ranked.join(sizes, same_key).select(
+        *counts.columns, (F.col("cum") - F.col("_before")).alias("cum"), F.col("_n").alias("n")
+    )
 
 
 def _value_at_rank(r: Column) -> Column:
