@@ -3,12 +3,12 @@
 The feed lands as parquet files in a folder, in load order.  A streaming
 aggregation keeps running totals per key in the state store (no watermark:
 a row however late still updates its month).  In update mode each
-micro-batch emits the keys it changed with their full current totals, and a
-``foreachBatch`` sink upserts them into a stored table partitioned by month:
-only the months a batch touches are rewritten.  The merge for a batch is a
-pure function of the stored table and the batch's totals, so replaying a
-batch after a failure writes the same partitions, and the query checkpoint
-in shared storage lets a restart resume without loss or double counting.
+micro-batch emits the keys it changed with their full current totals.  A
+``foreachBatch`` sink stores them as a new partition of a table, named by the
+batch; the newest batch that holds a key has its total.  Stored rows are never
+rewritten, so a stop at any moment loses nothing, and a replayed batch replaces
+its own partition.  The query checkpoint lies beside the table in shared
+storage: keep or remove both together.
 """
 
 from __future__ import annotations
@@ -17,17 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesforge.session import cut_lineage
 from salesforge.sources.ingest import rejection_reason
 from salesforge.sources.tables import SALES_FEED_SCHEMA
 
 
 def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the landed feed files oldest first, a few files per micro-batch."""
+    """Stream the landed feed files, also those in subfolders, oldest first, a few files per micro-batch."""
     return (
         spark.readStream.schema(SALES_FEED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
 
@@ -39,27 +39,19 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def upsert_by_month(updates: DataFrame, table_path: str, keys: list[str], schema: T.StructType) -> None:
-    """Replace the rows of ``keys`` in ``updates`` and rewrite only the touched month partitions."""
-    spark = updates.sparkSession
-    updates = cut_lineage(updates)
-    if _table_exists(spark, table_path):
-        stored = spark.read.schema(schema).parquet(table_path)
-        touched = updates.select("month").distinct()
-        kept = stored.join(touched, "month", "left_semi").join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates.select(*schema.names))
-    else:
-        merged = updates.select(*schema.names)
-    # The merged rows are checkpointed before the overwrite, so the write does
-    # not read the partitions it replaces.
-    merged = cut_lineage(merged)
-    (
-        merged.repartition("month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(table_path)
-    )
+def store_batch(updates: DataFrame, table_path: str, batch_id: int) -> None:
+    """Store the totals that a batch changed; a replay of the batch replaces them."""
+    updates.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+
+
+def current_totals(spark: SparkSession, table_path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The newest stored total of every key; no rows before the first batch."""
+    if not _table_exists(spark, table_path):
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(T.StructType([*schema, T.StructField("batch", T.LongType())])).parquet(table_path)
+    totals = F.struct(*[c for c in schema.names if c not in keys])
+    newest = stored.groupBy(*keys).agg(F.max_by(totals, "batch").alias("totals"))
+    return newest.select(*keys, "totals.*").select(*schema.names)
 
 
 MONTHLY_TOTALS_SCHEMA = T.StructType(
@@ -93,7 +85,7 @@ def stream_monthly_sales(spark: SparkSession, landing_dir: str, out_dir: str, fi
     table = f"{out_dir}/monthly_sales"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_month(batch, table, ["market", "product_code", "month"], MONTHLY_TOTALS_SCHEMA)
+        store_batch(batch, table, batch_id)
 
     q = (
         totals.writeStream.outputMode("update")
@@ -113,7 +105,7 @@ def stream_monthly_sales(spark: SparkSession, landing_dir: str, out_dir: str, fi
     )
     q.awaitTermination()
     qr.awaitTermination()
-    return spark.read.schema(MONTHLY_TOTALS_SCHEMA).parquet(table).select(*MONTHLY_TOTALS_SCHEMA.names)
+    return current_totals(spark, table, ["market", "product_code", "month"], MONTHLY_TOTALS_SCHEMA)
 
 
 def stream_market_month_totals(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -128,7 +120,7 @@ def stream_market_month_totals(spark: SparkSession, landing_dir: str, out_dir: s
     table = f"{out_dir}/market_month_totals"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_month(batch, table, ["market", "month"], MARKET_MONTH_SCHEMA)
+        store_batch(batch, table, batch_id)
 
     q = (
         totals.writeStream.outputMode("update")
@@ -138,4 +130,4 @@ def stream_market_month_totals(spark: SparkSession, landing_dir: str, out_dir: s
         .start()
     )
     q.awaitTermination()
-    return spark.read.schema(MARKET_MONTH_SCHEMA).parquet(table).select(*MARKET_MONTH_SCHEMA.names)
+    return current_totals(spark, table, ["market", "month"], MARKET_MONTH_SCHEMA)
