@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salesforge.functions.columns import round2, safe_div
 from salesforge.operators.quantiles import box_stats, exact_quantiles
 from salesforge.operators.ranking import top_k
+from salesforge.session import cut_lineage
 
 DAYS_PER_MONTH = 30.44
 DAYS_PER_YEAR = 365.25
@@ -139,9 +140,9 @@ def lifecycle_sales(staged: DataFrame) -> DataFrame:
 
 def lifecycle_trends(staged: DataFrame) -> DataFrame:
     """Month × stage totals; the stage list is at most six labels, exploded per month."""
-    per = staged.groupBy("month", "lifecycle_stage").agg(F.sum("quantity").alias("total"))
-    stage_list = staged.select("lifecycle_stage").distinct().agg(F.collect_list("lifecycle_stage")).scalar()
-    grid = staged.select("month").distinct().select("month", F.explode(stage_list).alias("lifecycle_stage"))
+    per = cut_lineage(staged.groupBy("month", "lifecycle_stage").agg(F.sum("quantity").alias("total")))
+    stage_list = per.select("lifecycle_stage").distinct().agg(F.collect_list("lifecycle_stage")).scalar()
+    grid = per.select("month").distinct().select("month", F.explode(stage_list).alias("lifecycle_stage"))
     return grid.join(per, ["month", "lifecycle_stage"], "left").select(
         "month", "lifecycle_stage", F.coalesce("total", F.lit(0.0)).alias("total")
     )

@@ -291,7 +291,9 @@ HIERARCHY_LEVELS = ("business_line_code", "sector", "business_line", "category",
 
 
 def hierarchy_cardinality(enriched: DataFrame) -> DataFrame:
-    one = enriched.agg(*[F.countDistinct(c).alias(c) for c in HIERARCHY_LEVELS])
+    # Counting several columns repeats each row per column, so only distinct products take part.
+    products = enriched.select(*HIERARCHY_LEVELS).distinct()
+    one = products.agg(*[F.countDistinct(c).alias(c) for c in HIERARCHY_LEVELS])
     return one.unpivot([], list(HIERARCHY_LEVELS), "level", "distinct").select(
         "level", F.col("distinct").cast("bigint")
     )
@@ -302,6 +304,8 @@ SPARSITY_LEVELS = {"sku": ["market", "product_code"], "category": ["market", "ca
 
 def sparsity_report(enriched: DataFrame) -> DataFrame:
     """Expected versus present series-months per level, counted without building a grid."""
+    # One scan: every count below needs only the distinct series-months.
+    enriched = cut_lineage(enriched.select("market", "product_code", "category", "brand", "month").distinct())
     lo = enriched.agg(F.min("month")).scalar()
     hi = enriched.agg(F.max("month")).scalar()
     periods = (F.months_between(hi, lo) + 1).cast("bigint")
