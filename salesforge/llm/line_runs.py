@@ -1,11 +1,9 @@
 """Removes runs of lines that an earlier document, or an earlier part, already has.
 
-From every line starts the shortest run that holds ``MATCH`` words.  Among the
-starts whose runs lie within the next ``FOUND`` words, the one with the least
-hash is kept as a fingerprint.  Any repeated passage of ``FOUND`` words or more
-therefore shares a fingerprint with its first copy, wherever it stands.  Each
-fingerprint is joined with its first place only; the match is then extended
-line by line both ways.
+A line goes if it lies in a passage of ``MATCH`` words or more that occurs
+earlier.  Every such passage is covered by its shortest runs of whole lines that
+hold ``MATCH`` words, those that start at a line and those that end at one.  So
+each run is hashed, and all its places but the first are removed.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salesforge.llm.text import slices, stored
 
-MATCH, FOUND = 40, 50
+MATCH = 40
 
 
 def line_table(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -30,26 +28,22 @@ def line_table(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return table[:, 0].astype(np.int64), table[:, 1], table[:, 2].astype(np.int64)
 
 
-def fingerprints(hashes: np.ndarray, sizes: np.ndarray) -> dict[int, int]:
-    """Selected starts and the hashes of their runs of ``MATCH`` words."""
+def fingerprints(hashes: np.ndarray, sizes: np.ndarray) -> dict[tuple[int, int], int]:
+    """First and last line of the shortest runs of ``MATCH`` words from and up to each line, with their hashes."""
     total = np.concatenate([[0], np.cumsum(sizes)])
-    stop = np.searchsorted(total, total[:-1] + MATCH)  # first line after each run
-    reach = np.searchsorted(total, total[:-1] + FOUND)
-    runs = [xxhash.xxh64_intdigest(hashes[i:j].tobytes()) if j <= len(hashes) else None for i, j in enumerate(stop)]
-    out = {}
-    for i, end in enumerate(reach):
-        if end <= len(hashes):
-            last = i
-            while last + 1 < len(stop) and stop[last + 1] <= end:
-                last += 1
-            best = min(range(i, last + 1), key=runs.__getitem__)
-            out[best] = runs[best]
-    return out
+    ends = np.searchsorted(total, total[:-1] + MATCH) - 1
+    starts = np.searchsorted(total, total[1:] - MATCH, "right") - 1
+    runs = {(i, int(j)) for i, j in enumerate(ends) if j < len(hashes)} | {(int(i), j) for j, i in enumerate(starts) if i >= 0}
+    return {(i, j): xxhash.xxh64_intdigest(hashes[i : j + 1].tobytes()) for i, j in sorted(runs)}
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """(doc_id, lines): numbers of the lines to remove, for documents that have some."""
+    """(doc_id, lines): numbers of the lines in repeated runs, for documents that have some.
+
+    Lines without a word that stand within a run are among them.
+    """
     raw = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("raw")).where("raw is not null")
+    kinds = {"print": pa.int64(), "start": pa.int64(), "stop": pa.int64(), "again": pa.bool_()}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "raw"):
@@ -58,61 +52,32 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                 places, hashes, sizes = line_table(text)
                 found = fingerprints(hashes, sizes)
                 if found:
-                    signed = np.array(list(found.values()), np.uint64).view(np.int64)
-                    rows.append({"doc_id": doc_id, "lines": places, "hashes": hashes.view(np.int64), "at": list(found), "prints": signed})
-            kind = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("doc_id", pa.int64())] + [(x, kind) for x in ("lines", "hashes", "at", "prints")]))
-
-    schema = "doc_id long, lines array<long>, hashes array<long>, at array<long>, prints array<long>"
+                    prints = np.array(list(found.values()), np.uint64).view(np.int64)
+                    again = np.ones(len(prints), bool)
+                    again[np.unique(prints, return_index=True)[1]] = False
+                    start, stop = places[np.array(list(found))].T
+                    rows.append({"doc_id": doc_id, "print": prints, "start": start, "stop": stop, "again": again})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("doc_id", pa.int64())] + [(x, pa.list_(kind)) for x, kind in kinds.items()]))
+
+    schema = "doc_id long, print array<long>, start array<long>, stop array<long>, again array<boolean>"
     tables = stored(raw.mapInArrow(read, schema), "lines").dropDuplicates(["doc_id"])
-    places = tables.select("doc_id", F.explode(F.arrays_zip("prints", "at")).alias("p")).select("doc_id", "p.prints", "p.at")
-    first = places.groupBy("prints").agg(F.min(F.struct("doc_id", "at")).alias("f"), F.count("*").alias("n")).where("n > 1")
-    # Matches on one diagonal of the same two documents extend to the same run
-    # or lie beyond a gap, so each keeps its own place but its table comes once.
-    matches = (
-        places.join(first.select("prints", "f"), "prints")
-        .where("doc_id != f.doc_id or at != f.at")
-        .groupBy("doc_id", F.col("f.doc_id").alias("source"))
-        .agg(F.collect_set(F.struct("at", F.col("f.at").alias("source_at"))).alias("pairs"))
-    )
-    sides = matches.join(tables.select("doc_id", "lines", "hashes"), "doc_id").join(
-        tables.select(F.col("doc_id").alias("source"), F.col("hashes").alias("source_hashes")), "source"
-    )
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, found = [], []
-            for row in batch.to_pylist():
-                mine, theirs = np.array(row["hashes"]), np.array(row["source_hashes"])
-                gone, reached = np.zeros(len(mine), bool), {}
-                for pair in sorted(row["pairs"], key=lambda p: (p["at"], p["source_at"])):
-                    i, j = pair["at"], pair["source_at"]
-                    if i < reached.get(i - j, 0):
-                        continue  # inside the run that an earlier place of this diagonal grew into
-                    while i > 0 and j > 0 and mine[i - 1] == theirs[j - 1]:
-                        i, j = i - 1, j - 1
-                    length = min(len(mine) - i, len(theirs) - j)
-                    differ = np.flatnonzero(mine[i : i + length] != theirs[j : j + length])
-                    reached[i - j] = i + (int(differ[0]) if len(differ) else length)
-                    gone[i : reached[i - j]] = True
-                ids.append(row["doc_id"])
-                found.append(np.array(row["lines"])[gone])
-            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "lines": pa.array(found, pa.list_(pa.int64()))})
-
-    runs = sides.mapInArrow(extend, "doc_id long, lines array<long>")
-    return runs.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("lines")))).alias("lines"))
+    places = tables.select("doc_id", F.explode(F.arrays_zip(*kinds)).alias("p")).select("doc_id", "p.*")
+    first = places.groupBy("print").agg(F.min("doc_id").alias("source"), F.count("*").alias("n")).where("n > 1")
+    later = places.join(first.select("print", "source"), "print").where("doc_id != source or again")
+    runs = later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
+    return runs.select("doc_id", F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["start"], r["stop"])))).alias("lines"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, text, removed_lines): every document without its repeated runs.
 
-    The earliest copy, by doc_id and line, stays.  A null text stays null.  Rows
-    that share a doc_id are one document to this operator: the copies of a row
-    are cut alike, never against each other.
+    The earliest copy, by doc_id and line, stays, and so do lines without a word.
+    A null text stays null.  Rows that share a doc_id are one document to this
+    operator: the copies of a row are cut alike, never against each other.
     """
     runs = repeated_runs(docs).toDF("d", "gone")
     lines = F.split("text", "\n", -1)
-    kept = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("gone", i.cast("long"))), "\n")
-    return docs.select(F.col("doc_id"), "text").join(runs, F.col("doc_id") == F.col("d"), "left").select(
-        "doc_id", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept).alias("text"), F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("removed_lines")
-    )
+    kept = F.filter(lines, lambda line, i: ~F.array_contains("gone", i.cast("long")) | ~line.rlike(r"[^\x20\x09-\x0D]"))
+    cut = docs.select(F.col("doc_id"), "text").join(runs, F.col("doc_id") == F.col("d"), "left").select("doc_id", "text", F.when(F.col("gone").isNotNull(), kept).alias("kept"))
+    removed = F.when(F.col("kept").isNull(), 0).otherwise(F.size(lines) - F.size("kept")).cast("long")
+    return cut.select("doc_id", F.coalesce(F.array_join("kept", "\n"), "text").alias("text"), removed.alias("removed_lines"))

@@ -127,6 +127,42 @@ def test_every_long_shared_run_shares_a_fingerprint(before, after, run):
     assert prints[0] & prints[1]
 
 
+def test_a_run_is_compared_with_all_earlier_copies(spark):
+    first, second = LONG[:5], LONG[5:7]
+    rows = [(1, "\n".join(first)), (2, "\n".join([*first, *second])), (3, "\n".join(["start", *first, *second, "end"]))]
+    got = {r.doc_id: r.text for r in line_runs.drop_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "\n".join(second), 3: "start\nend"}
+
+
+def lines_in_repeated_passages(texts):
+    """Brute force: every pair of places, extended as far as the lines agree."""
+    gone = [set() for _ in texts]
+    for d, mine in enumerate(texts):
+        for e, other in enumerate(texts[: d + 1]):
+            for i in range(len(mine)):
+                for j in range(i if d == e else len(other)):
+                    n = 0
+                    while i + n < len(mine) and j + n < len(other) and mine[i + n] == other[j + n]:
+                        n += 1
+                    if sum(len(x.split()) for x in mine[i : i + n]) >= line_runs.MATCH:
+                        gone[d].update(range(i, i + n))
+    return gone
+
+
+def test_removed_runs_equal_brute_force(spark):
+    rng = random.Random(4)
+    pool = [" ".join([f"{c}{i}"] * rng.choice([1, 5, 15, 45])) for i, c in enumerate("abcdefghijklmnopqrst")]
+    stock = [rng.choice(pool) for _ in range(60)]
+    texts = []
+    for _ in range(40):
+        parts = [stock[(at := rng.randrange(50)) : at + rng.randrange(1, 9)] for _ in range(3)]
+        texts.append([line for part in parts for line in [*part, f"own{rng.random()}"]])
+    want = [[x for i, x in enumerate(t) if i not in gone] for t, gone in zip(texts, lines_in_repeated_passages(texts))]
+    got = line_runs.drop_repeated_lines(frame(spark, [(i, "\n".join(t)) for i, t in enumerate(texts)])).orderBy("doc_id").collect()
+    assert [r.text for r in got] == ["\n".join(t) for t in want]
+    assert [r.removed_lines for r in got] == [len(t) - len(w) for t, w in zip(texts, want)]
+
+
 # Invented benchmark questions.
 ITEM = "A train leaves the station with 40 people and picks up 15 people at the stop where Anna waits for 10 minutes"
 
