@@ -1,9 +1,11 @@
-"""Removes runs of lines that an earlier document, or an earlier part, already has.
+"""Removes repeated passages, and single lines that many documents share.
 
 A line goes if it lies in a passage of ``MATCH`` words or more that occurs
 earlier.  Every such passage is covered by its shortest runs of whole lines that
 hold ``MATCH`` words, those that start at a line and those that end at one.  So
-each run is hashed, and all its places but the first are removed.
+each run is hashed, and all its places but the first are removed.  The same holds
+for a shorter line once it stands in ``MANY`` documents: notices and menus
+are shorter than passages, while a few equal short lines may be chance.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from salesforge.llm.text import slices, stored
 
-MATCH = 40
+MATCH, MANY = 40, 7
 
 
 def line_table(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -38,38 +40,41 @@ def fingerprints(hashes: np.ndarray, sizes: np.ndarray) -> dict[tuple[int, int],
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """(doc_id, lines): numbers of the lines in repeated runs, for documents that have some.
+    """(doc_id, lines): numbers of the lines in repeated runs or shared by many, for documents that have some.
 
     Lines without a word that stand within a run are among them.
     """
     raw = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("raw")).where("raw is not null")
-    kinds = {"print": pa.int64(), "start": pa.int64(), "stop": pa.int64(), "again": pa.bool_()}
+    kinds = {"print": pa.int64(), "start": pa.int64(), "stop": pa.int64(), "again": pa.bool_(), "short": pa.bool_()}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "raw"):
             rows = []
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("raw").to_pylist()):
                 places, hashes, sizes = line_table(text)
-                found = fingerprints(hashes, sizes)
-                if found:
+                if len(places):
+                    found = fingerprints(hashes, sizes)
+                    long = len(found)
+                    found |= {(i, i): xxhash.xxh64_intdigest(hashes[i : i + 1].tobytes()) for i in np.flatnonzero(sizes < MATCH).tolist()}
                     prints = np.array(list(found.values()), np.uint64).view(np.int64)
                     again = np.ones(len(prints), bool)
                     again[np.unique(prints, return_index=True)[1]] = False
                     start, stop = places[np.array(list(found))].T
-                    rows.append({"doc_id": doc_id, "print": prints, "start": start, "stop": stop, "again": again})
+                    rows.append({"doc_id": doc_id, "print": prints, "start": start, "stop": stop, "again": again, "short": np.arange(len(prints)) >= long})
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("doc_id", pa.int64())] + [(x, pa.list_(kind)) for x, kind in kinds.items()]))
 
-    schema = "doc_id long, print array<long>, start array<long>, stop array<long>, again array<boolean>"
+    schema = "doc_id long, print array<long>, start array<long>, stop array<long>, again array<boolean>, short array<boolean>"
     tables = stored(raw.mapInArrow(read, schema), "lines").dropDuplicates(["doc_id"])
     places = tables.select("doc_id", F.explode(F.arrays_zip(*kinds)).alias("p")).select("doc_id", "p.*")
-    first = places.groupBy("print").agg(F.min("doc_id").alias("source"), F.count("*").alias("n")).where("n > 1")
+    held = places.groupBy("print", "short").agg(F.min("doc_id").alias("source"), F.count("*").alias("n"), F.count_if(~F.col("again")).alias("documents"))
+    first = held.where(F.when(F.col("short"), F.col("documents") >= MANY).otherwise(F.col("n") > 1))
     later = places.join(first.select("print", "source"), "print").where("doc_id != source or again")
     runs = later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
     return runs.select("doc_id", F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["start"], r["stop"])))).alias("lines"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, removed_lines): every document without its repeated runs.
+    """(doc_id, text, removed_lines): every document without its repeated runs and shared lines.
 
     The earliest copy, by doc_id and line, stays, and so do lines without a word.
     A null text stays null.  Rows that share a doc_id are one document to this

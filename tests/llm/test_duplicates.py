@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
@@ -134,9 +135,19 @@ def test_a_run_is_compared_with_all_earlier_copies(spark):
     assert got == {1: rows[0][1], 2: "\n".join(second), 3: "start\nend"}
 
 
-def lines_in_repeated_passages(texts):
-    """Brute force: every pair of places, extended as far as the lines agree."""
-    gone = [set() for _ in texts]
+def test_short_lines_of_many_documents_stay_only_once(spark):
+    many, few = range(line_runs.MANY), range(line_runs.MANY - 1)
+    rows = [(i, "\n".join([f"own {i}", "All rights reserved.", *["Read more"] * (i in few), "", " All rights reserved."])) for i in many]
+    got = {r.doc_id: r for r in line_runs.drop_repeated_lines(frame(spark, rows)).collect()}
+    assert got[0].text == "own 0\nAll rights reserved.\nRead more\n" and got[0].removed_lines == 1
+    assert all(got[i].text == f"own {i}\nRead more\n" and got[i].removed_lines == 2 for i in few[1:])
+    assert got[many[-1]].text == f"own {many[-1]}\n"
+
+
+def repeated_lines(texts):
+    """Brute force: every pair of places, extended as far as the lines agree, and lines of many documents."""
+    shared, seen = Counter(x for t in texts for x in set(t)), set()
+    gone = [{i for i, x in enumerate(t) if shared[x] >= line_runs.MANY and (x in seen or seen.add(x))} for t in texts]
     for d, mine in enumerate(texts):
         for e, other in enumerate(texts[: d + 1]):
             for i in range(len(mine)):
@@ -149,15 +160,15 @@ def lines_in_repeated_passages(texts):
     return gone
 
 
-def test_removed_runs_equal_brute_force(spark):
+def test_removed_lines_equal_brute_force(spark):
     rng = random.Random(4)
-    pool = [" ".join([f"{c}{i}"] * rng.choice([1, 5, 15, 45])) for i, c in enumerate("abcdefghijklmnopqrst")]
+    pool = [" ".join([f"{c}{i}"] * rng.choice([1, 5, 15, 45])) for i, c in enumerate("abcdefghijklmnopqrst" * 2)]
     stock = [rng.choice(pool) for _ in range(60)]
     texts = []
     for _ in range(40):
         parts = [stock[(at := rng.randrange(50)) : at + rng.randrange(1, 9)] for _ in range(3)]
         texts.append([line for part in parts for line in [*part, f"own{rng.random()}"]])
-    want = [[x for i, x in enumerate(t) if i not in gone] for t, gone in zip(texts, lines_in_repeated_passages(texts))]
+    want = [[x for i, x in enumerate(t) if i not in gone] for t, gone in zip(texts, repeated_lines(texts))]
     got = line_runs.drop_repeated_lines(frame(spark, [(i, "\n".join(t)) for i, t in enumerate(texts)])).orderBy("doc_id").collect()
     assert [r.text for r in got] == ["\n".join(t) for t in want]
     assert [r.removed_lines for r in got] == [len(t) - len(w) for t, w in zip(texts, want)]
