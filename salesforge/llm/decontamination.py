@@ -1,14 +1,16 @@
 """Finds benchmark items in documents, also with other numbers, names or units.
 
 Texts become templates: numbers, names within sentences and units of measure
-turn into typed placeholders.  Windows of template words are looked up by hash.
-A match counts if its slots are consistent: within one occurrence of an item,
-the same value of the item always stands for the same value in the document.
+turn into typed placeholders; a name of several words is one.  Windows of
+template words are looked up by hash.  Inserted and dropped words shift what
+follows them, so an occurrence may consist of parts on nearby shifts.  It counts
+if its slots are consistent: the same value of the item always stands for the
+same value in the document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesforge.llm.text import WHITE_SPACE, let
@@ -17,6 +19,8 @@ WIDTH = 8  # doubled three times from single words
 # The windows of a benchmark are broadcast up to this many rows (about 200 MB).
 BROADCAST_WINDOWS = 1_000_000
 UNITS = "mm|cm|m|km|g|kg|t|ml|l|s|min|h|inch(?:es)?|feet|miles?|pounds?|ounces?|litres?|liters?|met(?:er|re)s?|grams?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|dollars?|euros?|cents?|percent"
+# A capitalised word within a sentence, and what may follow it.
+NAME, NAME_END = r"\p{Lu}(?<=[\p{Ll}\p{Nd},] .)\p{Ll}+", r"(?=[\s.,;:!?']|$)"
 # Punctuation after a word, and before one.
 AFTER, BEFORE = r"[.,;:!?)\]\"'”’]+(?=\s|$)", r"[(\[\"'“‘]+(?=[^\s])"
 
@@ -27,13 +31,18 @@ def _split(text: Column) -> Column:
     return F.split(F.btrim(bare, F.lit(" \t\n\v\f\r")), WHITE_SPACE)
 
 
+def _values(text: Column) -> Column:
+    """The words behind those of the template: the words of one name are joined."""
+    return _split(F.regexp_replace(text, rf"({NAME}) (?=\p{{Lu}}\p{{Ll}}+{NAME_END})", "$1_"))
+
+
 def template(text: Column) -> Column:
     """The words of a text with typed placeholders, in lower case.
 
     Patterns start with the character they look for and check what stands before
     it afterwards, so most positions of a text cost one comparison.
     """
-    named = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll}\p{Nd},] .)\p{Ll}+(?=[\s.,;:!?']|$)", "⟨name⟩")
+    named = F.regexp_replace(text, rf"{NAME}(?: \p{{Lu}}\p{{Ll}}+)*{NAME_END}", "⟨name⟩")
     counted = F.regexp_replace(named, r"\p{Nd}(?<![\p{L}\p{Nd}].)\p{Nd}*(?:[.,:/]\p{Nd}+)*(?![\p{L}\p{Nd}])", "⟨number⟩")
     measured = F.regexp_replace(counted, rf"⟨number⟩ (?:{UNITS})(?![\p{{L}}\p{{Nd}}])", "⟨number⟩ ⟨unit⟩")
     return _split(F.lower(measured))
@@ -57,9 +66,10 @@ def template_windows(rows: DataFrame, *keep: str) -> DataFrame:
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0.6) -> DataFrame:
     """(doc_id, item_id, matched, share): items of which a document holds ``share`` of the windows.
 
-    Windows of one occurrence lie on one diagonal and must fill their slots
-    consistently.  Null texts match nothing, and neither do items of fewer than
-    ``WIDTH`` words, which say too little.  Repeated rows count once.
+    The parts of one occurrence begin the item at nearby places, up to ``WIDTH``
+    words or a quarter of a longer item apart from its main part, and must fill
+    their slots consistently.  Null texts match nothing, and neither do items of
+    fewer than ``WIDTH`` words, which say too little.  Repeated rows count once.
     """
     items = template_windows(benchmark.where("text is not null"), "item_id")
     sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("windows"))
@@ -73,15 +83,27 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, share: float = 0
         F.filter(
             F.arrays_zip(
                 F.slice("item_shape", F.col("item_at") + 1, WIDTH).alias("shape"),
-                F.slice(_split(F.col("item_text")), F.col("item_at") + 1, WIDTH).alias("old"),
-                F.slice(_split(F.col("text")), F.col("at") + 1, WIDTH).alias("new"),
+                F.slice(_values(F.col("item_text")), F.col("item_at") + 1, WIDTH).alias("old"),
+                F.slice(_values(F.col("text")), F.col("at") + 1, WIDTH).alias("new"),
             ),
             lambda s: s["shape"].startswith("⟨"),
         ).alias("slots"),
     )
     slots = F.array_distinct(F.flatten(F.collect_set(F.transform("slots", lambda s: F.struct(s["old"].alias("old"), s["new"].alias("new"))))))
-    occurrence = pairs.groupBy("doc_id", "item_id", "shift").agg(F.count_distinct("item_at").alias("matched"), slots.alias("slots"))
-    steady = F.size(F.array_distinct(F.transform("slots", lambda s: s["old"]))) == F.size("slots")
-    best = occurrence.where(steady).groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"))
+    steady = lambda found: F.size(F.array_distinct(F.transform(found, lambda s: s["old"]))) == F.size(found)
+    parts = pairs.groupBy("doc_id", "item_id", "shift").agg(F.collect_set("item_at").alias("places"), slots.alias("slots")).where(steady(F.col("slots")))
+    reach = F.greatest(F.lit(WIDTH), F.col("windows") / 4)
+    near = Window.partitionBy("doc_id", "item_id").orderBy(F.col("shift") / reach).rangeBetween(-1, 1)
+    around = F.collect_list(F.struct(F.size("places").alias("size"), "shift", "places", "slots")).over(near)
+
+    def joined(whole: Column, part: Column) -> Column:
+        """``whole`` with a further part, unless their slots contradict each other."""
+        both = F.struct(F.array_union(whole["places"], part["places"]).alias("places"), F.array_union(whole["slots"], part["slots"]).alias("slots"))
+        return let(both, lambda b: F.when(steady(b["slots"]), b).otherwise(whole))
+
+    # Larger parts come first, so a chance match cannot keep them out.
+    occurrence = F.aggregate(F.reverse(F.array_sort("around")), F.struct("places", "slots"), joined, lambda whole: F.size(whole["places"]))
+    whole = parts.join(sizes, "item_id").withColumn("around", around).select("doc_id", "item_id", "windows", occurrence.alias("matched"))
+    best = whole.groupBy("doc_id", "item_id", "windows").agg(F.max("matched").cast("long").alias("matched"))
     part = F.col("matched") / F.col("windows")
-    return best.join(sizes, "item_id").where(part >= share).select("doc_id", "item_id", "matched", part.alias("share"))
+    return best.where(part >= share).select("doc_id", "item_id", "matched", part.alias("share"))

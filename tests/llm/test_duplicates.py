@@ -200,3 +200,22 @@ def test_slots_must_be_filled_consistently(spark):
 def test_a_large_benchmark_is_joined_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
     assert leaks(spark, ITEM) == {(0, 7)}
+
+
+def test_items_are_found_with_longer_names_and_inserted_or_dropped_words(spark):
+    longer = ITEM.replace("Anna", "Anna Maria Berg")
+    # 30 words with a name in the middle.
+    item = "every morning before school the children of the village bring 12 baskets of apples to Omar who sells 7 of them and keeps the others for his family until the evening"
+    texts = [item.replace("Omar", "Omar Haddad").replace("12", "31"), item.replace("to Omar", "to old Omar"), item.replace("of apples ", ""), item.replace("sells 7", "sells off about 9")]
+    halves = item.split(" to ")[0] + " and so on for a long while, as said in many other words that matter little here"
+    docs = frame(spark, list(enumerate([*texts, halves])))
+    found = decontamination.find_benchmark_items(docs, frame(spark, [(1, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [0, 1, 2, 3]
+    assert leaks(spark, longer) == {(0, 7)}
+
+
+def test_slots_must_be_consistent_over_all_parts_of_an_occurrence(spark):
+    item = "First put 5 apples in the bag on the left side then wait and put 5 apples in the box on the right side of the door"
+    same, other = (item.replace("5", "9", 1).replace("5", x).replace("then", "then please") for x in "98")
+    found = decontamination.find_benchmark_items(frame(spark, [(1, same), (2, other)]), frame(spark, [(1, item)], "item_id long, text string"))
+    assert [r.doc_id for r in found.collect()] == [1]
