@@ -30,6 +30,7 @@ END = b" "  # stands for the end of a text; no word is a space
 ROLES = {"scored": 0, "counted": 1, "deleted": 2}
 BINS = 8  # bins of a probability's logarithm per power of two
 BUCKETS = 24
+TOTAL = "<i8"  # counts over all blocks outgrow 32 bits; those of one block do not
 
 
 def blocks(docs: DataFrame, role: Column) -> DataFrame:
@@ -92,6 +93,25 @@ def shard_bounds(shards: int) -> np.ndarray:
     return np.array([(k << 64) // shards for k in range(1, shards)], np.uint64)
 
 
+def add_up(group: pd.DataFrame) -> pd.DataFrame:
+    """A shard's counts over all blocks, sent back to each block in the order of its keys."""
+    keys = np.concatenate([np.cumsum(from_planes(k, "<u8"), dtype=np.uint64) for k in group["keys"]])
+    sizes = [len(k) // 8 for k in group["keys"]]
+    unique, place = np.unique(keys, return_inverse=True)
+    word = np.zeros(len(unique), bool)
+    word[place] = np.concatenate([np.unpackbits(np.frombuffer(w, np.uint8), count=n) for w, n in zip(group["is_word"], sizes)])
+    total = lambda name: np.bincount(place, np.concatenate([from_planes(c, "<u4") for c in group[name]]), len(unique)).astype(np.int64)
+    counts, deleted = total("counts"), total("deleted")
+    cuts = np.cumsum(sizes)[:-1]
+    spread = lambda values: [planes(x) for x in np.split(values[place].astype(TOTAL), cuts)]
+    return pd.DataFrame(
+        {
+            "block": group["block"], "role": group["role"], "shard": group["shard"], "counts": spread(counts), "deleted": spread(deleted),
+            "tokens": counts[word].sum(), "tokens_deleted": deleted[word].sum(), "kinds": int((counts[word] > 0).sum()),
+        }
+    )
+
+
 def count_tokens(held: DataFrame) -> DataFrame:
     """(block, shard, counts, deleted): how often each key of a block occurs in all of them.
 
@@ -128,26 +148,9 @@ def count_tokens(held: DataFrame) -> DataFrame:
                     }
                 )
 
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([np.cumsum(from_planes(k, "<u8"), dtype=np.uint64) for k in group["keys"]])
-        sizes = [len(k) // 8 for k in group["keys"]]
-        unique, place = np.unique(keys, return_inverse=True)
-        word = np.zeros(len(unique), bool)
-        word[place] = np.concatenate([np.unpackbits(np.frombuffer(w, np.uint8), count=n) for w, n in zip(group["is_word"], sizes)])
-        total = lambda name: np.bincount(place, np.concatenate([from_planes(c, "<u4") for c in group[name]]), len(unique)).astype(np.int64)
-        counts, deleted = total("counts"), total("deleted")
-        cuts = np.cumsum(sizes)[:-1]
-        spread = lambda values: [planes(x) for x in np.split(values[place].astype("<u4"), cuts)]
-        return pd.DataFrame(
-            {
-                "block": group["block"], "role": group["role"], "shard": group["shard"], "counts": spread(counts), "deleted": spread(deleted),
-                "tokens": counts[word].sum(), "tokens_deleted": deleted[word].sum(), "kinds": int((counts[word] > 0).sum()),
-            }
-        )
-
     sent = held.mapInArrow(send, "shard int, block long, role int, keys binary, is_word binary, counts binary, deleted binary")
     reply = "block long, role int, shard int, counts binary, deleted binary, tokens long, tokens_deleted long, kinds long"
-    return stored(sent.groupBy("shard").applyInPandas(add, reply), "counts")
+    return stored(sent.groupBy("shard").applyInPandas(add_up, reply), "counts")
 
 
 def answered(held: DataFrame, counts: DataFrame, *names: str) -> DataFrame:
@@ -179,7 +182,7 @@ def find_weights(held: DataFrame, counts: DataFrame, total: int, kinds: int, rou
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
                 own = Block(row["texts"], hashes)
-                seen, gone = (np.concatenate([from_planes(r[c], "<u4") for r in row["replies"]]).astype(np.int64) for c in ("counts", "deleted"))
+                seen, gone = (np.concatenate([from_planes(r[c], TOTAL) for r in row["replies"]]) for c in ("counts", "deleted"))
                 bucket, orders = _estimates(own, seen - gone, total, kinds)
                 pair, alone = np.round(np.log2(np.maximum(orders[:2], 2.0**-60)) * BINS).astype(np.int64) + 1000
                 found, many = np.unique((bucket * 2000 + pair) * 2000 + alone, return_counts=True)
@@ -223,7 +226,7 @@ def score_texts(docs: DataFrame, role: Column) -> DataFrame:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
                 own = Block(row["texts"], hashes)
-                seen = np.concatenate([from_planes(r["counts"], "<u4") for r in row["replies"]]).astype(np.int64)
+                seen = np.concatenate([from_planes(r["counts"], TOTAL) for r in row["replies"]])
                 bucket, orders = _estimates(own, seen, total, kinds)
                 mixture = np.log10((weights[bucket].T * orders).sum(0))
                 known = seen[own.word]

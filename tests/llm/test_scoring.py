@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +125,18 @@ def test_unigram_base_equals_brute_force(spark, monkeypatch):
     assert sorted((r.doc_id, r.n_tokens, r.n_known, round(r.base_score, 6)) for r in got) == sorted(want)
 
 
+def test_counts_beyond_32_bits_stay_whole():
+    planes, many = language_model.planes, 3_000_000_000
+    # Two made-up blocks that share their first word; keys are sent as differences.
+    block = {"role": 2, "shard": 0, "keys": planes(np.array([5, 4], "<u8")), "is_word": np.packbits([True, False]).tobytes()}
+    block |= {"counts": planes(np.array([many, 1], "<u4")), "deleted": planes(np.array([many, 0], "<u4"))}
+    got = language_model.add_up(pd.DataFrame([block | {"block": 1}, block | {"block": 2}]))
+    for reply in got.itertuples():
+        assert language_model.from_planes(reply.counts, language_model.TOTAL).tolist() == [2 * many, 2]
+        assert language_model.from_planes(reply.deleted, language_model.TOTAL).tolist() == [2 * many, 0]
+        assert reply.tokens == 2 * many
+
+
 def test_word_order_makes_texts_likelier_than_single_words_do(spark):
     chain = "one two three four five six seven eight"
     rows = [(i, " ".join(chain.split()[i % 4 :]), i % 3) for i in range(90)] + [(90, chain, 0), (91, " ".join(chain.split()[::-1]), 0)]
