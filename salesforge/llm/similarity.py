@@ -26,6 +26,7 @@ from salesforge.llm.text import WordHashes, mixed, slices, stored, windows
 CELLS = 17  # bits of the table of shingle counts
 SIEVE = 22  # bits of the filter for documents worth comparing
 SKETCH = 2048  # bits of the parity sketch of a set
+REMEMBERED = 200_000  # texts whose signatures a task knows it has sent
 SINGLE = 16  # below this size every shingle is a signature by itself
 
 
@@ -142,23 +143,36 @@ def _reachable(percent: int, n: str, need: str, other: str, other_need: str) ->
     return (F.col(need) <= F.col(n) - overlap) & (F.col(other_need) <= F.col(other) - overlap)
 
 
-def shared_signatures(docs: DataFrame, classes: np.ndarray, percent: int, width: int) -> DataFrame:
-    """Places of the signatures that different nodes share, with the most central node of each."""
+def signature_places(docs: DataFrame, classes: np.ndarray, percent: int, width: int) -> DataFrame:
+    """(sig, node, n, need): the signatures of every text.
+
+    A task sends those of equal texts once, or once more after ``REMEMBERED``
+    other texts, so a large group of copies does not gather at its signatures.
+    """
     table = docs.sparkSession.sparkContext.broadcast(classes)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, sent = WordHashes(), set()
         for part in slices(batches, "raw"):
             rows = []
             for text in part.column("raw").to_pylist():
                 found = shingles(text or b"", hashes, width)
-                if len(found):
+                node = node_of(found)
+                if len(found) and node not in sent:
+                    if len(sent) >= REMEMBERED:
+                        sent.clear()
+                    sent.add(node)
                     names, needs = signatures(found, table.value, percent)
-                    rows.append((names, node_of(found), len(found), needs))
+                    rows.append((names, node, len(found), needs))
             if rows:
                 yield pa.RecordBatch.from_arrays(_columns(rows), ["sig", "node", "n", "need"])
 
-    places = _raw(docs).mapInArrow(sign, "sig long, node long, n int, need int")
+    return _raw(docs).mapInArrow(sign, "sig long, node long, n int, need int")
+
+
+def shared_signatures(docs: DataFrame, classes: np.ndarray, percent: int, width: int) -> DataFrame:
+    """Places of the signatures that different nodes share, with the most central node of each."""
+    places = signature_places(docs, classes, percent, width)
     every = Window.partitionBy("sig")
     return (
         places.withColumn("least", F.min("node").over(every))

@@ -65,6 +65,12 @@ def test_groups_equal_brute_force_when_every_shingle_counts_as_frequent(spark, m
     assert sorted(map(tuple, similarity.near_duplicates(frame(spark, rows)).collect())) == brute_force_groups(rows)
 
 
+def test_copies_send_their_signatures_once(spark):
+    text, classes = " ".join(f"w{i}" for i in range(100)), np.zeros(1 << similarity.CELLS, np.uint8)
+    sent = lambda n: similarity.signature_places(frame(spark, [(i, text) for i in range(n)]).coalesce(1), classes, 80, 5).count()
+    assert sent(50) == sent(1) > 0
+
+
 def test_no_documents_make_no_groups(spark):
     assert similarity.near_duplicates(frame(spark, [])).count() == 0
     assert similarity.near_duplicates(frame(spark, [(4, None), (4, None)])).collect() == [(4, 0, 4), (4, 0, 4)]
