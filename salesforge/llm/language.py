@@ -46,21 +46,23 @@ def grams(text: str) -> Iterator[np.ndarray]:
 
 
 def fit_language_model(docs: DataFrame, most: int = 2_000, smoothing: float = 0.5) -> LanguageModel:
-    """Learns from at most ``most`` documents of each language.
+    """Learns from at most ``most`` different texts of each language.
 
-    The sample is chosen by a hash of the text.  Every task counts its own
+    The sample is chosen by a hash of the text; copies count once.  Every task counts its own
     documents' n-grams per language, so only one bounded table of counts per
     task and language meets the driver.  Rows without a language or text are left out.
     """
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
     # The cut is found on hashes alone; texts are read again only below it.
     keyed = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", F.xxhash64("text").alias("order"))
-    bound = keyed.select("lang", "order").groupBy("lang", F.shiftright("order", 50).alias("cell")).count()
+    bound = keyed.select("lang", "order").distinct().groupBy("lang", F.shiftright("order", 50).alias("cell")).count()
     before = F.sum("count").over(Window.partitionBy("lang").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1))
     cells = bound.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < most).groupBy("lang").agg(F.max("cell").alias("last"))
     sample = (
         keyed.join(F.broadcast(cells), "lang")
         .where(F.shiftright("order", 50) <= F.col("last"))
+        .groupBy("lang", "order")
+        .agg(F.min("text").alias("text"))
         .withColumn("rank", rank)
         .where(F.col("rank") <= most)
         .select("lang", "text")

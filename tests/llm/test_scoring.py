@@ -88,6 +88,12 @@ def test_held_out_languages_are_recognised(spark):
     assert got.where("score between 0 and 1").count() == got.count()
 
 
+def test_copies_of_a_text_take_one_place_in_the_sample(spark):
+    rows = [(i, text, "en") for i, text in enumerate(["the cat sat", "a dog ran off", "birds fly high"])]
+    fit = lambda copies: language.fit_language_model(frame(spark, rows * copies, "doc_id long, text string, lang string"), most=3)
+    assert np.array_equal(fit(10).log_prob, fit(1).log_prob)
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = frame(spark, [(1, "the cat sat", "en"), (2, "le chat noir", "fr"), (3, None, "en"), (4, "the dog", None)], "doc_id long, text string, lang string")
     model = language.fit_language_model(docs)
