@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesforge.llm import decontamination, language, language_model, line_runs, mixing, personal_data, quality, similarity, token_store, toxicity
+from salesforge.llm import decontamination, language, language_model, line_runs, mixing, personal_data, quality, repeated_strings, similarity, token_store, toxicity
 from salesforge.llm.text import fold, stored, words
 
 
@@ -101,3 +101,10 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     listed = lambda name: F.array_join(F.transform(name, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == F.lit(kind))).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def repeated_string_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of each document once all strings of 200 bytes that occur twice are gone."""
+    cut = repeated_strings.drop_repeated_strings(_table(spark, tables_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
