@@ -197,7 +197,7 @@ def in_buckets(df: DataFrame, column: str) -> DataFrame:
     spark, name = df.sparkSession, f"texts_{uuid.uuid4().hex}"
     path = f"{checkpoint_root(spark).rstrip('/')}/{name}"
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.repartition(count, column).write.bucketBy(count, column).option("path", path).saveAsTable(name)
+    df.repartition(count, column).write.bucketBy(count, column).option("path", path).option("compression", "zstd").saveAsTable(name)
     return spark.table(name)
 
 
@@ -231,7 +231,10 @@ def drop_repeated_strings(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     sent = sent.withColumn("body_id", F.unhex(F.md5("body")))
     bodies = stored(sent.groupBy("bucket", "body_id").agg(F.first("body").alias("body"), F.count("*").alias("n")), "pieces")
     crowds = bodies.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > crowd).select("bucket")
-    repeated = repeated_in_buckets(bodies.join(crowds, "bucket", "left_anti")).unionByName(repeated_in_crowds(bodies.join(crowds, "bucket")))
+    if crowds.isEmpty():
+        repeated = repeated_in_buckets(bodies)
+    else:
+        repeated = repeated_in_buckets(bodies.join(crowds, "bucket", "left_anti")).unionByName(repeated_in_crowds(bodies.join(crowds, "bucket")))
 
     starts = F.transform("spans", lambda s: F.struct((F.col("first") + s["first"]).alias("first"), (F.col("first") + s["last"]).alias("last")))
     by_text = sent.select("text_id", "first", "body_id").join(repeated, "body_id").groupBy("text_id").agg(F.array_sort(F.flatten(F.collect_set(starts))).alias("starts"))
