@@ -1,33 +1,37 @@
 """Backtest, weight, refit and recursively forecast the member ensemble of one level.
 
-One level's run trains every member on each expanding-window fold (fresh
-fit, seed 42 + fold), scores the pooled rWMAPE of its validation rows,
-weighs members by inverse mean score, refits them on all history and forecasts
-twelve months recursively.  The training frame is checkpointed once and
-shared by every fit.  Results are memoised per input folder and settings, so
-the reports built on a run (out-of-fold rows, scores, weights, blends,
-forecasts) train the ensemble once per session.
+Every member is fitted on each expanding-window fold (fresh fit, seed 42 + fold).  The
+pooled rWMAPE of its validation rows gives its weight.  Then the members learn from all
+history and forecast twelve months, each month from the one before.
+
+The fits of a level share one stored frame and its bins.  Results are stored per input
+files and settings: a run that was stopped goes on with the first missing fit, and the
+reports on a run don't fit anything again.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesforge.config import DEFAULT_CONFIG, ForecastConfig
 from salesforge.functions.columns import series_code
-from salesforge.models.members import FittedMember, MemberSpec, fit_member, members_for
+from salesforge.models.boosting import Binning, fit_binning, with_categories
+from salesforge.models.members import CATEGORICAL, FittedMember, MemberSpec, features_for, fit_member, members_for
 from salesforge.models.recursive import history_state, recursive_forecast, restrict_history
 from salesforge.operators.features import category_series_features, label_codes, series_features
 from salesforge.operators.metrics import pooled_rwmape
 from salesforge.operators.panel import category_panel, cv_folds, product_panel
 from salesforge.session import cut_lineage
+from salesforge.sources.finished import finished
 
 WEIGHT_FLOOR = 0.001
 
@@ -51,15 +55,15 @@ def months_since(date_col: str = "date", start_col: str = "start_production_date
     return F.coalesce(12 * (F.year(d) - F.year(s)) + F.month(d) - F.month(s), F.lit(0)).cast("int")
 
 
-def product_frame(sales: DataFrame, master: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG) -> tuple[DataFrame, DataFrame]:
-    """Product training frame (panel + features + attributes) and the per-product static table."""
-    panel = product_panel(sales, cfg)
-    static = product_static(panel, master)
+def product_frame(sales: DataFrame, master: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Product training frame: panel, features and attributes."""
+    panel = cut_lineage(product_panel(sales, cfg))
+    static = cut_lineage(product_static(panel, master))
     feats = series_features(panel, cfg).join(static, "product_code", "left")
     frame = feats.withColumns(
         {"unique_code": series_code("market", "product_code"), "start_prod_months": months_since()}
     )
-    return frame, static
+    return frame
 
 
 def category_frame(enriched: DataFrame, cfg: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -76,7 +80,8 @@ class LevelRun:
     cfg: ForecastConfig
     frame: DataFrame
     keys: list[str]
-    static: DataFrame | None = None
+    folder: str = ""
+    binnings: dict[str, Binning] = field(default_factory=dict)
     oof: DataFrame | None = None
     scores: list[dict] = field(default_factory=list)
     weights: dict = field(default_factory=dict)
@@ -89,77 +94,58 @@ class LevelRun:
     def specs(self) -> list[MemberSpec]:
         return members_for(self.level)
 
+    def binning(self, spec: MemberSpec) -> Binning | None:
+        """Bins of the features, found once for all fits of a kind."""
+        if not self.binnings:
+            self.binnings["boosted"] = fit_binning(self.frame, features_for(self.level))
+            categorical = [c for c in CATEGORICAL if c in features_for(self.level)]
+            self.binnings["forest"] = self.binnings["boosted"]
+            self.binnings["categorical"] = with_categories(self.binnings["boosted"], self.frame, categorical)
+        return self.binnings.get(spec.kind)
 
-OOF_SCHEMA = T.StructType(
-    [
-        T.StructField("level", T.StringType()),
-        T.StructField("fold", T.IntegerType()),
-        T.StructField("member", T.StringType()),
-        T.StructField("unique_code", T.StringType()),
-        T.StructField("date", T.DateType()),
-        T.StructField("actual", T.DoubleType()),
-        T.StructField("prediction", T.DoubleType()),
-    ]
-)
-
-
-def _fit_and_score(run: LevelRun, spec: MemberSpec, fold: int, train_end, val_end) -> tuple[DataFrame, dict]:
-    cfg = run.cfg
-    cut = F.add_months(F.lit(train_end), -cfg.gap_months)
-    train = run.frame.where(F.col("date") <= cut)
-    val = run.frame.where((F.col("date") > F.lit(train_end)) & (F.col("date") <= F.lit(val_end)))
-    failed = False
-    best = None
-
-    def kept(pred: DataFrame) -> DataFrame:
-        return cut_lineage(
-            pred.select(
-                F.lit(run.level).alias("level"),
-                F.lit(fold).cast("int").alias("fold"),
-                F.lit(spec.name).alias("member"),
-                "unique_code",
-                "date",
-                F.col("quantity").cast("double").alias("actual"),
-                F.col("prediction").cast("double"),
-            )
+
+def fold_predictions(run: LevelRun, spec: MemberSpec, fold: int, train_end, val_end) -> DataFrame:
+    """Predictions of one member for the validation rows of one fold, and its best round.
+
+    A member that fails predicts 0; that is not stored, so the next run tries again.
+    """
+    learn = F.col("date") <= F.add_months(F.lit(train_end), -run.cfg.gap_months)
+    held = (F.col("date") > F.lit(train_end)) & (F.col("date") <= F.lit(val_end))
+
+    def rows(predicted: DataFrame, best: int | None, failed: bool) -> DataFrame:
+        names = {"level": F.lit(run.level), "fold": F.lit(fold), "member": F.lit(spec.name)}
+        return predicted.select(
+            *[value.alias(name) for name, value in names.items()],
+            "unique_code", "date", F.col("quantity").cast("double").alias("actual"), F.col("prediction").cast("double"),
+            F.lit(best).cast("int").alias("best_round"), F.lit(failed).alias("failed"),
         )
 
+    def fit() -> DataFrame:
+        member = fit_member(spec, run.level, run.frame.where(learn | held), held, run.cfg.seed + fold, run.binning(spec))
+        return rows(member.predict(run.frame.where(held)), member.best_round, False)
+
     try:
-        fm = fit_member(spec, run.level, train, val if spec.boosted else None, cfg.seed + fold)
-        rows = kept(fm.predict(val))
-        best = fm.best_round
+        return finished(run.frame.sparkSession, run.folder, f"fold{fold}-{spec.name}", fit)
     except Exception:
         LOG.exception("member %s failed on fold %s and predicts 0", spec.name, fold)
-        failed = True
-        rows = kept(val.withColumn("prediction", F.lit(0.0)))
-    score = pooled_rwmape(rows, [], "actual", "prediction").collect()[0]
-    record = {
-        "level": run.level,
-        "fold": fold,
-        "member": spec.name,
-        "rows": int(score["rows"]),
-        "score": math.inf if failed else float(score["rwmape"]),
-        "best_round": best,
-    }
-    return rows, record
+        return cut_lineage(rows(run.frame.where(held).withColumn("prediction", F.lit(0.0)), None, True))
 
 
 def backtest(run: LevelRun) -> LevelRun:
     """Fit every member on every fold and keep out-of-fold rows and pooled scores.
 
-    The fold × member fits are independent, so they are submitted from a
-    thread pool and Spark schedules their jobs side by side over the one
-    checkpointed frame (as ``CrossValidator(parallelism=...)`` does).
+    The fits are independent, so a thread pool submits them and Spark runs them side by
+    side over the one stored frame (as ``CrossValidator(parallelism=...)`` does).
     """
-    tasks = [(spec, fold, te, ve) for fold, te, ve in cv_folds(run.cfg) for spec in run.specs]
+    run.binning(run.specs[0])
+    tasks = [(spec, *fold) for fold in cv_folds(run.cfg) for spec in run.specs]
     with ThreadPoolExecutor(max_workers=max(1, run.cfg.parallel_fits)) as pool:
-        results = list(pool.map(lambda t: _fit_and_score(run, *t), tasks))
-    parts = [r[0] for r in results]
-    run.scores = [r[1] for r in results]
-    oof = parts[0]
-    for p in parts[1:]:
-        oof = oof.unionByName(p)
-    run.oof = oof
+        parts = list(pool.map(lambda task: fold_predictions(run, *task), tasks))
+    run.oof = reduce(DataFrame.unionByName, parts)
+    rounds = run.oof.groupBy("fold", "member").agg(F.max("best_round").alias("best_round"), F.bool_or("failed").alias("failed"))
+    for r in pooled_rwmape(run.oof, ["fold", "member"], "actual", "prediction").join(rounds, ["fold", "member"]).orderBy("fold", "member").collect():
+        score = math.inf if r.failed else r.rwmape
+        run.scores.append({"level": run.level, "fold": r.fold, "member": r.member, "rows": r.rows, "score": score, "best_round": r.best_round})
     _weigh(run)
     return run
 
@@ -193,7 +179,7 @@ def refit(run: LevelRun) -> LevelRun:
     todo = [s for s in run.specs if run.weights.get(s.name, 0.0) > WEIGHT_FLOOR]
 
     def one(spec: MemberSpec) -> FittedMember:
-        return fit_member(spec, run.level, history, None, run.cfg.refit_seed, run.refit_rounds[spec.name])
+        return fit_member(spec, run.level, history, F.lit(False), run.cfg.refit_seed, run.binning(spec), run.refit_rounds[spec.name])
 
     with ThreadPoolExecutor(max_workers=max(1, run.cfg.parallel_fits)) as pool:
         fitted = list(pool.map(one, todo))
@@ -236,35 +222,36 @@ def forecast(run: LevelRun, asked: DataFrame | None = None) -> LevelRun:
     return run
 
 
-def newest_fold(level: str, frame: DataFrame, keys: list[str], member: str, cfg: ForecastConfig) -> DataFrame:
+def newest_fold(run: LevelRun, member: str) -> DataFrame:
     """Out-of-fold rows of one member on the newest fold, without fitting any other."""
-    run = LevelRun(level, cfg, cut_lineage(frame), keys)
-    spec = next(s for s in run.specs if s.name == member)
-    return _fit_and_score(run, spec, *max(cv_folds(cfg)))[0]
+    return fold_predictions(run, next(s for s in run.specs if s.name == member), *max(cv_folds(run.cfg)))
 
 
-_RUNS: dict = {}
+_RUNS: dict[str, LevelRun] = {}
 
 
-def level_run(level: str, frame_factory, keys: list[str], tables_key: str, cfg: ForecastConfig, stage: str, asked: DataFrame | None = None) -> LevelRun:
-    """The memoised run of one level, advanced to ``stage`` (backtest, refit or forecast).
+def level_run(level: str, frame: Callable[[], DataFrame], keys: list[str], folder: str, cfg: ForecastConfig) -> LevelRun:
+    """The run of one level whose results lie in ``folder``; the session keeps its frame."""
+    spark = SparkSession.getActiveSession()
+    key = f"{spark.sparkContext.applicationId} {folder}"
+    if key not in _RUNS:
+        # a stated number keeps small frames spread over all cores, which the fits need
+        spread = frame().repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "unique_code")
+        _RUNS[key] = LevelRun(level, cfg, cut_lineage(spread), keys, folder)
+    return _RUNS[key]
 
-    ``asked`` names the series to forecast; members always learn from all.
-    """
-    built = frame_factory()
-    session = (built[0] if isinstance(built, tuple) else built).sparkSession.sparkContext.applicationId
-    key = (session, tables_key, level, cfg)
-    run = _RUNS.get(key)
-    if run is None:
-        frame, static = built if isinstance(built, tuple) else (built, None)
-        run = LevelRun(level, cfg, cut_lineage(frame), keys, static)
-        backtest(run)
-        _RUNS[key] = run
-    if stage in ("refit", "forecast") and not run.refitted:
-        refit(run)
-    if stage == "forecast" and run.forecast is None:
-        forecast(run, asked)
-    return run
+
+def backtested(run: LevelRun) -> LevelRun:
+    return run if run.scores else backtest(run)
+
+
+def forecasted(run: LevelRun, asked: DataFrame) -> DataFrame:
+    """Forecasts of the ``asked`` series; members learn from all."""
+
+    def build() -> DataFrame:
+        return forecast(refit(backtested(run)), asked).forecast
+
+    return finished(run.frame.sparkSession, run.folder, "forecast", build)
 
 
 def scores_frame(spark, runs: list[LevelRun]) -> DataFrame:

@@ -1,12 +1,15 @@
 """Named backtest, ensemble and forecast jobs.
 
-The ensemble of a level is trained once per session and input folder; the
-jobs below report on that one run (folds, out-of-fold rows, scores, weights,
-blends) or extend it (refit and recursive forecast).
+The ensemble of a level is trained once for its input files; the jobs below
+report on that run (folds, out-of-fold rows, scores, weights, blends) or extend
+it (refit and recursive forecast).  Its results stay in the output folder, so a
+stopped job goes on where it ended if ``salesforge.output.dir`` names a lasting one.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +17,17 @@ from salesforge.config import DEFAULT_CONFIG, ForecastConfig
 from salesforge.models import ensemble as EN
 from salesforge.models.recursive import history_state, linear_rule_forecast
 from salesforge.operators.metrics import pooled_rwmape
-from salesforge.operators.panel import product_panel
+from salesforge.operators.panel import CATEGORY_KEYS, PRODUCT_KEYS, product_panel
 from salesforge.operators.routing import route_template
 from salesforge.plans.reports import load_enriched, load_sales
+from salesforge.session import output_root
+from salesforge.sources.finished import inputs_digest
 from salesforge.sources.sinks import write_forecast
 from salesforge.sources.tables import read_product_master, read_template
 from salesforge.sources.ingest import job_dir
 from salesforge.functions.columns import series_code
 
+MEMBER_COLUMNS = ["unique_code", "date", "actual", "prediction"]
 FORECAST_FILE_SCHEMA = "ID bigint, unique_code string, date date, quantity double"
 
 
@@ -30,38 +36,24 @@ def _asked(spark: SparkSession, tables_dir: str, level: str, item: str) -> DataF
     return route_template(read_template(spark, tables_dir)).where(F.col("level") == level).select("market", F.col("item").alias(item))
 
 
-def _product_run(spark: SparkSession, tables_dir: str, stage: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> EN.LevelRun:
-    return EN.level_run(
-        "product",
-        lambda: EN.product_frame(load_sales(spark, tables_dir), read_product_master(spark, tables_dir), cfg),
-        ["market", "product_code"],
-        tables_dir,
-        cfg,
-        stage,
-        _asked(spark, tables_dir, "product", "product_code"),
-    )
-
-
-def _category_run(spark: SparkSession, tables_dir: str, stage: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> EN.LevelRun:
-    return EN.level_run(
-        "category",
-        lambda: EN.category_frame(load_enriched(spark, tables_dir), cfg),
-        ["market", "category"],
-        tables_dir,
-        cfg,
-        stage,
-        _asked(spark, tables_dir, "category", "category"),
-    )
+def _run(spark: SparkSession, tables_dir: str, level: str, cfg: ForecastConfig = DEFAULT_CONFIG) -> EN.LevelRun:
+    """The ensemble run of one level on the tables as they are now."""
+    inputs = [f"{tables_dir}/{name}.parquet" for name in ("sales_feed", "product_master", "forecast_template")]
+    settings = uuid.uuid5(uuid.NAMESPACE_URL, repr((cfg, EN.members_for(level)))).hex
+    folder = f"{output_root(spark)}/ensemble-{level}/{inputs_digest(spark, inputs)}-{settings}"
+    if level == "product":
+        return EN.level_run(level, lambda: EN.product_frame(load_sales(spark, tables_dir), read_product_master(spark, tables_dir), cfg), PRODUCT_KEYS, folder, cfg)
+    return EN.level_run(level, lambda: EN.category_frame(load_enriched(spark, tables_dir), cfg), CATEGORY_KEYS, folder, cfg)
 
 
-def _runs(spark, tables_dir, stage="backtest"):
-    return [_product_run(spark, tables_dir, stage), _category_run(spark, tables_dir, stage)]
+def _runs(spark: SparkSession, tables_dir: str) -> list[EN.LevelRun]:
+    return [EN.backtested(_run(spark, tables_dir, level)) for level in ("product", "category")]
 
 
 def out_of_fold_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every member's backtest predictions with actuals, both levels."""
     runs = _runs(spark, tables_dir)
-    return runs[0].oof.unionByName(runs[1].oof)
+    return runs[0].oof.unionByName(runs[1].oof).drop("best_round", "failed")
 
 
 def cross_validation_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,59 +85,37 @@ def ensemble_blend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def _newest_member(run: EN.LevelRun, member: str) -> DataFrame:
-    newest = max(r["fold"] for r in run.scores)
-    return run.oof.where((F.col("fold") == newest) & (F.col("member") == member))
-
-
 def tweedie_boosting_member(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tweedie boosted trees in their three settings on the newest fold."""
-    prod, cat = _runs(spark, tables_dir)
+    product, category = (_run(spark, tables_dir, level) for level in ("product", "category"))
     settings = [
-        (prod, "tweedie_boosting", "product_rate0.03_leaves31"),
-        (prod, "tweedie_boosting_deep", "product_rate0.05_depth8"),
-        (cat, "tweedie_boosting", "category_rate0.05_leaves63"),
-    ]
-    parts = [
-        _newest_member(run, m).select(F.lit(tag).alias("setting"), "unique_code", "date", "actual", "prediction")
-        for run, m, tag in settings
+        (product, "tweedie_boosting", "product_rate0.03_leaves31"),
+        (product, "tweedie_boosting_deep", "product_rate0.05_depth8"),
+        (category, "tweedie_boosting", "category_rate0.05_leaves63"),
     ]
+    parts = [EN.newest_fold(run, member).select(F.lit(name).alias("setting"), *MEMBER_COLUMNS) for run, member, name in settings]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def categorical_boosting_member(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tweedie boosting with target-encoded brand and factory, product level, newest fold."""
-    return _newest_member(_product_run(spark, tables_dir, "backtest"), "categorical_boosting").select(
-        "unique_code", "date", "actual", "prediction"
-    )
+    """Tweedie boosting that splits on sets of brands and factories, product level, newest fold."""
+    return EN.newest_fold(_run(spark, tables_dir, "product"), "categorical_boosting").select(*MEMBER_COLUMNS)
 
 
-def _product_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    built = EN.product_frame(load_sales(spark, tables_dir), read_product_master(spark, tables_dir), DEFAULT_CONFIG)
-    return built[0] if isinstance(built, tuple) else built
+def squared_boosting_member(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boosting under squared loss on the newest fold of the category level."""
+    return EN.newest_fold(_run(spark, tables_dir, "category"), "squared_boosting").select(*MEMBER_COLUMNS)
 
 
 def random_forest_member(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Random forest on the newest fold of the product level."""
-    rows = EN.newest_fold("product", _product_frame(spark, tables_dir), ["market", "product_code"], "random_forest", DEFAULT_CONFIG)
-    return rows.select("unique_code", "date", "actual", "prediction")
-
-
-def squared_boosting_member(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _newest_member(_category_run(spark, tables_dir, "backtest"), "squared_boosting").select(
-        "unique_code", "date", "actual", "prediction"
-    )
+    return EN.newest_fold(_run(spark, tables_dir, "product"), "random_forest").select(*MEMBER_COLUMNS)
 
 
 def robust_linear_member(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Robust linear regression on the newest fold of both levels."""
-    built = EN.category_frame(load_enriched(spark, tables_dir), DEFAULT_CONFIG)
-    category = built[0] if isinstance(built, tuple) else built
-    parts = [
-        EN.newest_fold("product", _product_frame(spark, tables_dir), ["market", "product_code"], "robust_linear", DEFAULT_CONFIG),
-        EN.newest_fold("category", category, ["market", "category"], "robust_linear", DEFAULT_CONFIG),
-    ]
-    return parts[0].unionByName(parts[1]).select("level", "unique_code", "date", "actual", "prediction")
+    parts = [EN.newest_fold(_run(spark, tables_dir, level), "robust_linear") for level in ("product", "category")]
+    return parts[0].unionByName(parts[1]).select("level", *MEMBER_COLUMNS)
 
 
 def _fill(template_rows: DataFrame, forecasts: DataFrame, item_col: str) -> DataFrame:
@@ -157,16 +127,16 @@ def _fill(template_rows: DataFrame, forecasts: DataFrame, item_col: str) -> Data
 
 def product_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recursive product forecasts for every product row of the template (0 where none)."""
-    run = _product_run(spark, tables_dir, "forecast")
+    forecasts = EN.forecasted(_run(spark, tables_dir, "product"), _asked(spark, tables_dir, "product", "product_code"))
     rows = route_template(read_template(spark, tables_dir)).where(F.col("level") == "product")
-    return _fill(rows, run.forecast, "product_code")
+    return _fill(rows, forecasts, "product_code")
 
 
 def category_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recursive category forecasts for every category row of the template (0 where none)."""
-    run = _category_run(spark, tables_dir, "forecast")
+    forecasts = EN.forecasted(_run(spark, tables_dir, "category"), _asked(spark, tables_dir, "category", "category"))
     rows = route_template(read_template(spark, tables_dir)).where(F.col("level") == "category")
-    return _fill(rows, run.forecast, "category")
+    return _fill(rows, forecasts, "category")
 
 
 def forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:
