@@ -8,12 +8,13 @@ Everything is a grouped aggregate, so any number of entries score in one job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesforge.config import BASELINE_GROUP_RWMAPE, RWMAPE_EPS, RWMAPE_GAMMA, RWMAPE_LAMBDA
 from salesforge.functions.columns import level_of_code, market_of_code
 from salesforge.operators.ranking import global_running_sum
+from salesforge.session import cut_lineage
 
 
 def rwmape_terms(actual: str = "y", pred: str = "p") -> list[Column]:
@@ -92,6 +93,28 @@ def pair_by_order(forecasts: DataFrame, actuals: DataFrame, order: list[str], pr
     return y.join(p, "_place").drop("_place")
 
 
+def score_by_row_order(submissions: DataFrame, actuals: DataFrame) -> DataFrame:
+    """Scores each entry by pairing its rows with the actuals in order of ID, as for files without IDs.
+
+    Rows with unknown IDs are not part of a file.  A file of the wrong length is not valid
+    and has no score.  Equal IDs are ordered by quantity, null first.
+    """
+    known = submissions.join(actuals.select("ID").distinct(), "ID", "left_semi").select("submission_id", "ID", "quantity", F.lit(1).alias("_one"))
+    order = [F.col("submission_id"), F.col("ID"), F.col("quantity").asc_nulls_first()]
+    placed = global_running_sum(known, order, "_one", position="_place")
+    # one row per entry; a window over so few rows is cheap
+    sizes = submissions.groupBy("submission_id").agg(F.lit(0).alias("_none")).join(known.groupBy("submission_id").count(), "submission_id", "left")
+    sizes = sizes.select("submission_id", F.coalesce("count", F.lit(0)).alias("forecast_rows"), actuals.agg(F.count("*")).scalar().alias("actual_rows"))
+    before = F.sum("forecast_rows").over(Window.orderBy("submission_id")) - F.col("forecast_rows")
+    files = cut_lineage(sizes.select("*", before.alias("_before"), (F.col("forecast_rows") == F.col("actual_rows")).alias("valid")))
+    solution = global_running_sum(actuals.select("ID", "unique_code", F.coalesce("quantity", F.lit(0.0)).alias("y"), F.lit(1).alias("_one")), [F.col("ID")], "_one", position="_place")
+    rows = placed.join(files.where("valid"), "submission_id").select("submission_id", (F.col("_place") - F.col("_before")).alias("_place"), F.coalesce("quantity", F.lit(0.0)).alias("p"))
+    scores = group_rwmape(rows.join(solution.select("_place", "unique_code", "y"), "_place"), ["submission_id"])
+    return files.join(scores, "submission_id", "left").select(
+        "submission_id", "valid", "forecast_rows", "actual_rows", "group_rwmape", normalised_score(F.col("group_rwmape")).alias("score")
+    )
+
+
 def repeated_entries(submissions: DataFrame) -> DataFrame:
     """Per submission: whether any ID occurs twice, and the number of such IDs."""
     per_id = submissions.groupBy("submission_id", "ID").agg(F.count(F.lit(1)).alias("_n"))

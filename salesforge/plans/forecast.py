@@ -85,6 +85,18 @@ def ensemble_blend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def ensemble_strategy_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Backtest scores of the weighted blend and of the plain mean, to choose ``ForecastConfig.blending``."""
+    parts = []
+    for run in _runs(spark, tables_dir):
+        kept = F.create_map(*[F.lit(x) for name, w in run.weights.items() for x in (name, w if w > EN.WEIGHT_FLOOR else 0.0)])
+        blends = {"weighted_average": F.sum(kept[F.col("member")] * F.col("prediction")), "mean": F.avg("prediction")}
+        rows = run.oof.groupBy("level", "fold", "unique_code", "date", "actual").agg(*[F.greatest(b, F.lit(0.0)).alias(name) for name, b in blends.items()])
+        parts.append(rows.unpivot(["level", "fold", "actual"], list(blends), "strategy", "blend"))
+    scores = pooled_rwmape(parts[0].unionByName(parts[1]), ["level", "fold", "strategy"], "actual", "blend")
+    return scores.select("level", "fold", "strategy", "rows", F.col("rwmape").alias("score"))
+
+
 def tweedie_boosting_member(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tweedie boosted trees in their three settings on the newest fold."""
     product, category = (_run(spark, tables_dir, level) for level in ("product", "category"))

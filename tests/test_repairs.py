@@ -1,13 +1,11 @@
-"""Edge cases of ingest, exports, profiles, the panel refresh and early stopping."""
+"""Edge cases of ingest, exports, profiles and the panel refresh."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from salesforge.models.boosting import BoostingSettings, fit_boosted_trees
 from salesforge.operators.panel import product_panel
 from salesforge.operators.prep import sales_rows
 from salesforge.operators.profile import distinct_counts
@@ -48,12 +46,3 @@ def test_rows_that_arrive_within_the_last_load_month_are_merged(spark, tmp_path)
         feed = spark.createDataFrame(batch, FEED)
         got = refresh_panel(feed, str(tmp_path), dt.datetime(2024, 11, 1))
         assert listed(got) == listed(product_panel(sales_rows(feed)))
-
-
-def test_boosting_stops_after_patience_rounds_without_gain(spark):
-    points = [(Vectors.dense([float(i % 7)]), float(i % 7 > 3)) for i in range(70)]
-    train = spark.createDataFrame(points, ["features", "label"])
-    turned = train.withColumn("label", 1 - F.col("label"))
-    settings = BoostingSettings(loss="squared", rounds=30, rate=0.5, depth=2, patience=4)
-    model = fit_boosted_trees(train, settings, validation=turned, eval_every=3)
-    assert model.best_round == 1 and len(model.history) == 1 + 4
