@@ -8,11 +8,13 @@ Everything is a grouped aggregate, so any number of entries score in one job.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesforge.config import BASELINE_GROUP_RWMAPE, RWMAPE_EPS, RWMAPE_GAMMA, RWMAPE_LAMBDA
-from salesforge.functions.columns import level_of_code, market_of_code
+from salesforge.functions.columns import item_of_code, level_of_code, market_of_code
 from salesforge.operators.ranking import global_running_sum
 from salesforge.session import cut_lineage
 
@@ -187,3 +189,20 @@ def alignment_check(submissions: DataFrame, actuals: DataFrame) -> DataFrame:
         F.col("null_predictions").cast("bigint"),
         aligned.alias("aligned"),
     )
+
+
+def accuracy_by_segment(forecasts: DataFrame, methods: list[str], actuals: DataFrame, segments: dict[str, DataFrame]) -> DataFrame:
+    """Mean series rWMAPE of several methods per product segment.
+
+    ``forecasts`` holds one column per method; ``segments`` maps a type to its
+    (product_code, segment) rows.  Products without a row form the type's null
+    segment.  Each series is scored once, before it meets its segments.
+    """
+    products = actuals.where(level_of_code("unique_code") == "product")
+    values = group_values(pair_with_actuals(forecasts.unpivot(["ID"], methods, "method", "quantity"), products), ["method"])
+    scored = values.groupBy("unique_code").pivot("method", methods).agg(F.first("value"))
+    kinds = F.explode(F.array(*map(F.lit, segments))).alias("segment_type")
+    series = scored.select("*", item_of_code("unique_code").alias("product_code"), kinds)
+    rows = reduce(DataFrame.unionByName, [s.select(F.lit(kind).alias("segment_type"), "product_code", "segment").distinct() for kind, s in segments.items()])
+    means = [F.coalesce(F.avg(m), F.lit(0.0)).alias(f"{m}_rwmape") for m in methods]
+    return series.join(rows, ["segment_type", "product_code"], "left").groupBy("segment_type", "segment").agg(F.count("*").alias("series"), *means)

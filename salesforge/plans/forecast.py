@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from salesforge.config import DEFAULT_CONFIG, ForecastConfig
 from salesforge.models import ensemble as EN
 from salesforge.models.recursive import history_state, linear_rule_forecast
-from salesforge.operators.metrics import pooled_rwmape
+from salesforge.operators.demand import split_by_recent_sales
+from salesforge.operators.metrics import accuracy_by_segment, pooled_rwmape
 from salesforge.operators.panel import CATEGORY_KEYS, PRODUCT_KEYS, product_panel
 from salesforge.operators.routing import route_template
+from salesforge.plans import lifecycle, reports, scoring
 from salesforge.plans.reports import load_enriched, load_sales
 from salesforge.session import output_root
 from salesforge.sources.finished import inputs_digest
 from salesforge.sources.sinks import write_forecast
-from salesforge.sources.tables import read_product_master, read_template
+from salesforge.sources.tables import read_actuals, read_product_master, read_template
 from salesforge.sources.ingest import job_dir
 from salesforge.functions.columns import series_code
 
@@ -151,6 +153,27 @@ def category_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fill(rows, forecasts, "category")
 
 
+def top_down_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category forecasts split over the category's products, so that both levels agree."""
+    rows = category_forecast(spark, tables_dir).select("ID", "quantity").join(route_template(read_template(spark, tables_dir)), "ID")
+    rows = rows.select("ID", "market", F.col("item").alias("category"), "date", "quantity")
+    return split_by_recent_sales(rows, load_sales(spark, tables_dir), read_product_master(spark, tables_dir))
+
+
+def forecast_accuracy_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the ensemble beats the naive benchmarks: by lifecycle stage, demand pattern and ABC class."""
+    segments = {
+        "lifecycle_stage": lifecycle.lifecycle_stage(spark, tables_dir).select("product_code", F.col("lifecycle_stage").alias("segment")),
+        "demand_pattern": lifecycle.demand_pattern(spark, tables_dir).select("product_code", F.col("demand_pattern").alias("segment")),
+        "abc_class": reports.abc_classification(spark, tables_dir).select("product_code", F.col("ABC_class").alias("segment")),
+    }
+    naive = scoring.naive_forecasts(spark, tables_dir).select("ID", "last_value", "seasonal_naive")
+    forecasts = product_forecast(spark, tables_dir).select("ID", F.col("quantity").alias("ensemble")).join(naive, "ID")
+    scores = accuracy_by_segment(forecasts, ["ensemble", "last_value", "seasonal_naive"], read_actuals(spark, tables_dir), segments)
+    wins = F.col("ensemble_rwmape") < F.least("last_value_rwmape", "seasonal_naive_rwmape")
+    return scores.select("*", wins.alias("ensemble_wins"))
+
+
 def forecast_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both levels end to end, written as the headed forecast file ordered by ID."""
     filled = product_forecast(spark, tables_dir).unionByName(category_forecast(spark, tables_dir))

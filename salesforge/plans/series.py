@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesforge.operators import demand as DE
 from salesforge.operators import features as FE
 from salesforge.operators import panel as PN
 from salesforge.operators import stats as ST
@@ -49,6 +50,11 @@ def product_attribute_features(spark: SparkSession, tables_dir: str) -> DataFram
     return FE.product_attribute_features(product_panel(spark, tables_dir), read_product_master(spark, tables_dir))
 
 
+def demand_context_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread, growth, market penetration and category context of every product panel row."""
+    return DE.demand_context_features(load_sales(spark, tables_dir), load_enriched(spark, tables_dir), read_product_master(spark, tables_dir))
+
+
 def cv_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PN.cv_splits(product_panel(spark, tables_dir))
 
