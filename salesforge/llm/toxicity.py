@@ -86,19 +86,33 @@ def chain_marginals(odds: np.ndarray, first: np.ndarray, transition: np.ndarray)
     return marginal, joint[~first[1:]].sum(0)
 
 
+def labelled_documents(docs: DataFrame, labels: DataFrame, most: int = 8_000) -> DataFrame:
+    """About ``most`` documents of each label, or all if there are fewer, chosen by a hash of their ids.
+
+    Only ids meet the labels; texts are read for the chosen documents alone.  A
+    document with several labels is toxic if any of them says so.
+    """
+    marked = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
+    known = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
+    sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    parts = 1 << 40
+    share = lambda toxic: F.lit(min(parts, parts * most // max(1, sizes.get(toxic, 0))))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < F.when(F.col("toxic") == 1, share(1)).otherwise(share(0)))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
+
+
 def labelled_windows(
-    docs: DataFrame, labels: DataFrame, window: int = 40, toxic_windows: int = 10_000, clean_windows: int = 30_000
+    docs: DataFrame, labels: DataFrame, window: int = 40, toxic_windows: int = 10_000, clean_windows: int = 30_000, longest: int = 100
 ) -> DataFrame:
     """A bounded sample of word windows with their document's label.
 
     At most ``toxic_windows`` and ``clean_windows`` rows come back, chosen by a
-    hash of their words so that reruns agree.
+    hash of their words so that reruns agree.  Words over ``longest`` characters
+    teach nothing and are left out.
     """
-    marked = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    tokens = words(F.col("text"))
+    tokens = F.filter(words(F.col("text")), lambda w: F.length(w) <= longest)
     cut = (
-        docs.select("doc_id", "text")
-        .join(marked, "doc_id")
+        labelled_documents(docs, labels)
         .select("toxic", tokens.alias("words"))
         .where(F.size("words") > 0)
         .select("toxic", "words", F.explode(F.sequence(F.lit(1), F.size("words"), F.lit(window))).alias("at"))
@@ -213,13 +227,19 @@ def tag_toxicity(docs: DataFrame, tagger: Tagger, least: float = 0.5) -> DataFra
     rows and further columns pass through as they are.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
-    packed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("raw"))
+    packed = docs.select(F.struct("*").alias("row"))
+    place = [name.lower() for name in docs.columns].index("text")
     arrow_span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("probability", pa.float64())]))
 
+    def with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The batch with a view of its texts, which so travel once."""
+        row = batch.column("row")
+        return pa.RecordBatch.from_arrays([row, row.field(place).cast(pa.binary())], ["row", "raw"])
+
     def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odds = _Odds(shared.value.weights)
-        for part in slices(batches, "raw"):
-            texts = part.column("raw").to_pylist()
+        for part in slices(map(with_text, batches), "raw", 1 << 20):
+            texts = [t or b"" for t in part.column("raw").to_pylist()]
             values = [np.fromiter(map(odds.__getitem__, t.split()), float) for t in texts]
             sizes = np.array([len(v) for v in values])
             scores, spans = np.zeros(len(texts)), [[] for _ in texts]
