@@ -26,6 +26,8 @@ from salesforge.llm.text import WordHashes, mixed, stored
 
 BLOCK_BYTES = 3 << 20
 SHARD_KEYS = 800_000
+EVEN_BYTES = 16 << 30  # of text; beyond it blocks and shards grow, see ``growth``
+BLOCKS_PER_TASK = 2  # blocks travel to Python together with all their counts
 END = b" "  # stands for the end of a text; no word is a space
 ROLES = {"scored": 0, "counted": 1, "deleted": 2}
 BINS = 8  # bins of a probability's logarithm per power of two
@@ -33,8 +35,17 @@ BUCKETS = 24
 TOTAL = "<i8"  # counts over all blocks outgrow 32 bits; those of one block do not
 
 
-def blocks(docs: DataFrame, role: Column) -> DataFrame:
-    """Documents of one role in immutable blocks of about ``BLOCK_BYTES``, each with a name of its own."""
+def growth(size: int) -> float:
+    """How much larger than usual blocks and shards are for ``size`` bytes of text.
+
+    Each block sends a row to each shard.  With the square root of the input in
+    both sizes, the number of those rows grows in proportion to the input.
+    """
+    return max(1.0, (size / EVEN_BYTES) ** 0.5)
+
+
+def blocks(docs: DataFrame, role: Column, most: int = BLOCK_BYTES) -> DataFrame:
+    """Documents of one role in immutable blocks of about ``most`` bytes, each with a name of its own."""
     raw = docs.select(F.col("doc_id").cast("long").alias("doc_id"), role.cast("int").alias("role"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("raw"))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,7 +65,7 @@ def blocks(docs: DataFrame, role: Column) -> DataFrame:
                 role, text = role.as_py(), text.as_py()
                 rows.setdefault(role, []).append((doc_id.as_py(), text))
                 held[role] = held.get(role, 0) + len(text)
-                if held[role] >= BLOCK_BYTES:
+                if held[role] >= most:
                     yield block(role)
         for role in list(rows):
             yield block(role)
@@ -112,15 +123,13 @@ def add_up(group: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def count_tokens(held: DataFrame) -> DataFrame:
+def count_tokens(held: DataFrame, shards: int) -> DataFrame:
     """(block, shard, counts, deleted): how often each key of a block occurs in all of them.
 
     ``counts`` covers every document the model learns from, ``deleted`` those of
     them that are held out to find the weights.  Both follow the block's own
     order of keys.  ``words``, ``tokens`` and ``kinds`` describe a shard as a whole.
     """
-    size = held.select(F.sum(F.aggregate("texts", F.lit(0).cast("long"), lambda a, t: a + F.length(t)))).first()[0] or 0
-    shards = max(1, -(-size // (6 * SHARD_KEYS)))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, bounds = WordHashes(), shard_bounds(shards)
@@ -155,8 +164,9 @@ def count_tokens(held: DataFrame) -> DataFrame:
 
 def answered(held: DataFrame, counts: DataFrame, *names: str) -> DataFrame:
     """Each block with the named counts of all its keys."""
-    replies = counts.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("shard", *names))).alias("replies"))
-    return held.join(replies, "block")
+    tasks = max(1, -(-held.count() // BLOCKS_PER_TASK))
+    replies = counts.repartition(tasks, "block").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("shard", *names))).alias("replies"))
+    return held.repartition(tasks, "block").join(replies, "block")
 
 
 def _estimates(own: Block, counts: np.ndarray, total: int, kinds: int) -> tuple[np.ndarray, np.ndarray]:
@@ -214,8 +224,9 @@ def score_texts(docs: DataFrame, role: Column) -> DataFrame:
     text's end counts as a token, so a null or empty text has one.  Without any
     counted document every estimate but the uniform one is 0.
     """
-    held = blocks(docs, role)
-    counts = count_tokens(held)
+    size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    held = blocks(docs, role, int(BLOCK_BYTES * growth(size)))
+    counts = count_tokens(held, max(1, -(-size // int(6 * SHARD_KEYS * growth(size)))))
     whole = counts.groupBy("shard").agg(F.max("tokens").alias("tokens"), F.max("tokens_deleted").alias("gone"), F.max("kinds").alias("kinds"))
     total, gone, kinds = (int(x or 0) for x in whole.agg(F.sum("tokens"), F.sum("gone"), F.sum("kinds")).first())
     weights = find_weights(held, counts, total - gone, kinds)
