@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from salesforge.llm import components, decontamination, line_runs, similarity
 from tests.llm.test_scoring import frame
@@ -208,6 +209,19 @@ def test_a_large_benchmark_is_joined_without_a_broadcast(spark, monkeypatch):
     assert leaks(spark, ITEM) == {(0, 7)}
 
 
+def test_a_large_benchmark_is_looked_up_by_parts_of_its_hashes(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BROADCAST_WINDOWS", 0)
+    monkeypatch.setattr(decontamination, "BROADCAST_HASHES", 5)
+    assert leaks(spark, ITEM.replace("Anna", "Boris"), "Nothing of the kind is said in this rather long text") == {(0, 7)}
+
+
+def test_windows_of_long_items_do_not_carry_the_whole_text(spark):
+    item = " ".join(f"word{k} 7" for k in range(500))
+    windows = decontamination.item_windows(frame(spark, [(1, item)], "item_id long, text string"))
+    rows = windows.select(F.octet_length(F.to_json(F.struct("*"))).alias("size")).collect()
+    assert len(rows) == 993 and max(r["size"] for r in rows) < 250
+
+
 def test_items_are_found_with_longer_names_and_inserted_or_dropped_words(spark):
     longer = ITEM.replace("Anna", "Anna Maria Berg")
     # 30 words with a name in the middle.
