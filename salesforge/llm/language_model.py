@@ -74,12 +74,18 @@ def blocks(docs: DataFrame, role: Column, most: int = BLOCK_BYTES) -> DataFrame:
 
 
 def planes(values: np.ndarray) -> bytes:
-    """Integers by place of their bytes, so that what they share compresses well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """Integers by place of their bytes, compressed, after the length of these bytes.
+
+    Most counts are small, so a block's row with all its counts stays small on
+    its way through joins and to Python.
+    """
+    raw = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
 
 
 def from_planes(data: bytes, kind: str) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 class Block:
@@ -106,8 +112,8 @@ def shard_bounds(shards: int) -> np.ndarray:
 
 def add_up(group: pd.DataFrame) -> pd.DataFrame:
     """A shard's counts over all blocks, sent back to each block in the order of its keys."""
-    keys = np.concatenate([np.cumsum(from_planes(k, "<u8"), dtype=np.uint64) for k in group["keys"]])
-    sizes = [len(k) // 8 for k in group["keys"]]
+    each = [np.cumsum(from_planes(k, "<u8"), dtype=np.uint64) for k in group["keys"]]
+    keys, sizes = np.concatenate(each), [len(k) for k in each]
     unique, place = np.unique(keys, return_inverse=True)
     word = np.zeros(len(unique), bool)
     word[place] = np.concatenate([np.unpackbits(np.frombuffer(w, np.uint8), count=n) for w, n in zip(group["is_word"], sizes)])

@@ -143,6 +143,13 @@ def test_counts_beyond_32_bits_stay_whole():
         assert reply.tokens == 2 * many
 
 
+def test_small_counts_travel_in_few_bytes():
+    counts = np.random.default_rng(1).poisson(1, 100_000).astype(language_model.TOTAL)
+    sent = language_model.planes(counts)
+    assert len(sent) < len(counts) and (language_model.from_planes(sent, language_model.TOTAL) == counts).all()
+    assert not len(language_model.from_planes(language_model.planes(counts[:0]), language_model.TOTAL))
+
+
 def test_word_order_makes_texts_likelier_than_single_words_do(spark):
     chain = "one two three four five six seven eight"
     rows = [(i, " ".join(chain.split()[i % 4 :]), i % 3) for i in range(90)] + [(90, chain, 0), (91, " ".join(chain.split()[::-1]), 0)]
