@@ -1,11 +1,10 @@
 """Structured Streaming jobs that keep monthly totals current as feed rows land.
 
-The feed lands as parquet files in a folder, in load order.  A streaming
-aggregation keeps running totals per key in the state store (no watermark:
-a row however late still updates its month).  In update mode each
-micro-batch emits the keys it changed with their full current totals.  A
-``foreachBatch`` sink stores them as a new partition of a table, named by the
-batch; the newest batch that holds a key has its total.  Stored rows are never
+The feed lands as parquet files in a folder, in load order.  Each micro-batch is
+summed per key, and a ``foreachBatch`` sink stores these sums as a new partition
+of a table, named by the batch.  The total of a key is the sum over its stored
+partitions, so a row however late still updates its month.  No totals are held in
+the memory of the executors, however many keys there are.  Stored rows are never
 rewritten, so a stop at any moment loses nothing, and a replayed batch replaces
 its own partition.  The query checkpoint lies beside the table in shared
 storage: keep or remove both together.
@@ -40,20 +39,22 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def store_batch(updates: DataFrame, table_path: str, batch_id: int) -> None:
-    """Store the totals that a batch changed; a replay of the batch replaces them."""
+    """Store what a batch adds to the totals; a replay of the batch replaces it."""
     updates.write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
 
 def current_totals(spark: SparkSession, table_path: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The newest stored total of every key; no rows before the first batch."""
+    """The total of every key over all stored batches; no rows before the first batch."""
     if not _table_exists(spark, table_path):
         return spark.createDataFrame([], schema)
-    stored = spark.read.schema(T.StructType([*schema, T.StructField("batch", T.LongType())])).parquet(table_path)
-    totals = F.struct(*[c for c in schema.names if c not in keys])
-    newest = stored.groupBy(*keys).agg(F.max_by(totals, "batch").alias("totals"))
-    return newest.select(*keys, "totals.*").select(*schema.names)
+    stored = spark.read.schema(schema).parquet(table_path)
+    merged = [MERGED[c](c).alias(c) for c in schema.names if c not in keys]
+    return stored.groupBy(*keys).agg(*merged).select(*schema.names)
 
 
+# How the stored parts of each column make up its total.
+MERGED = {"quantity": F.sum, "rows": F.sum, "last_loaded_at": F.max}
+
 MONTHLY_TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("market", T.StringType()),
@@ -79,17 +80,16 @@ def stream_monthly_sales(spark: SparkSession, landing_dir: str, out_dir: str, fi
     """Keep per (market, product, month) totals of valid rows current; quarantine the rest."""
     stream = read_landing(spark, landing_dir, files_per_batch).withColumn("reason", rejection_reason())
     valid = stream.where(F.col("reason").isNull())
-    totals = valid.groupBy("market", "product_code", F.trunc("date", "month").alias("month")).agg(
-        F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("rows")
-    )
     table = f"{out_dir}/monthly_sales"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store_batch(batch, table, batch_id)
+        sums = batch.groupBy("market", "product_code", F.trunc("date", "month").alias("month")).agg(
+            F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("rows")
+        )
+        store_batch(sums, table, batch_id)
 
     q = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(sink)
+        valid.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{out_dir}/_checkpoint/totals")
         .trigger(availableNow=True)
         .start()
@@ -112,19 +112,18 @@ def stream_market_month_totals(spark: SparkSession, landing_dir: str, out_dir: s
     """Keep per (market, month) totals current, with the latest load time of each."""
     stream = read_landing(spark, landing_dir, files_per_batch)
     rows = stream.where(F.col("market").isNotNull() & F.col("product_code").isNotNull())
-    totals = rows.groupBy("market", F.trunc("date", "month").alias("month")).agg(
-        F.sum("quantity").alias("quantity"),
-        F.count(F.lit(1)).alias("rows"),
-        F.max("loaded_at").alias("last_loaded_at"),
-    )
     table = f"{out_dir}/market_month_totals"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        store_batch(batch, table, batch_id)
+        sums = batch.groupBy("market", F.trunc("date", "month").alias("month")).agg(
+            F.sum("quantity").alias("quantity"),
+            F.count(F.lit(1)).alias("rows"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+        store_batch(sums, table, batch_id)
 
     q = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(sink)
+        rows.writeStream.foreachBatch(sink)
         .option("checkpointLocation", f"{out_dir}/_checkpoint/market_month")
         .trigger(availableNow=True)
         .start()
