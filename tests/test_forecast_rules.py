@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesforge.config import DEFAULT_CONFIG
 from salesforge.models import ensemble
@@ -41,3 +43,14 @@ def test_rows_without_an_id_pair_by_their_order(spark):
     assert rows == {"a": (1.0, 0.0), "b": (2.0, 8.0), "c": (0.0, 9.0)}
     with pytest.raises(ValueError):
         pair_by_order(forecasts.limit(2), actuals, ["line"])
+
+
+def test_rows_of_the_training_frame_are_not_shuffled(spark):
+    day = dt.date(2024, 1, 1)
+    sales = spark.createDataFrame([("A", "1", day, 5.0), ("A", "2", day, 6.0)], "market string, product_code string, month date, quantity double")
+    master = spark.createDataFrame([("1", "x", None, dt.date(2023, 12, 1))], "product_code string, brand string, factory string, start_production_date date")
+    frame = ensemble.product_frame(sales, master)
+    months, series = frame._jdf.queryExecution().executedPlan().toString().split("Generate", 1)
+    assert "Exchange" not in months and "Exchange" in series
+    found = frame.where(F.col("date") == F.lit(day)).orderBy("product_code").select("quantity", "brand_le", "factory_le", "start_prod_months")
+    assert [tuple(r) for r in found.collect()] == [(5.0, 1, 0, 1), (6.0, 0, 0, 0)]
