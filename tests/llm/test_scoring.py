@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -44,6 +45,21 @@ def test_marginals_equal_sums_over_all_labellings():
         assert np.allclose(got, want) and np.allclose(joint, pairs)
 
 
+def test_the_fit_needs_little_memory_per_word():
+    # Invented words, one of them an invented insult.
+    rng = np.random.default_rng(5)
+    plain = [f"word{i}" for i in range(3_000)] + ["snotwit"] * 30
+    rows = [(int("snotwit" in text), " ".join(text)) for text in rng.choice(plain, (8_000, 40)).tolist()]
+    tracemalloc.start()
+    try:
+        fitted = toxicity.fit_tagger(rows, rounds=2)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 150 * 8_000 * 40
+    assert fitted.weights[toxicity.features(b"snotwit")].sum() > fitted.weights[toxicity.features(b"word1")].sum()
+
+
 @pytest.fixture(scope="module")
 def tagger():
     # Invented insults among invented words.
