@@ -113,6 +113,22 @@ def test_words_encoded_one_by_one_equal_whole_texts(text):
     assert np.frombuffer(encoder.encode([text], 2)[0], "<u4").tolist() == [*want, 2]
 
 
+def test_new_words_are_encoded_together():
+    encoder = token_store.Encoder(tokenizer_json())
+    plain, seen = encoder.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Counting()
+    text = " ".join(f"wörd{i}'s" for i in range(5_000))
+    got = np.frombuffer(encoder.encode([text], 2)[0], "<u4").tolist()
+    assert got == [*plain.encode(text, add_special_tokens=False).ids, 2]
+    assert len(seen) <= 100
+
+
 def test_the_token_table_is_read_back_in_order(spark):
     content = tokenizer_json()
     texts = [f"Text number {i}, with  some words\n" * (i % 7) for i in range(300)] + [None, "", "<|endoftext|>", "long " * 40_000]
