@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesforge.operators import stats as ST
+from salesforge.operators.lifecycle import correlation_matrix
 from salesforge.operators.quantiles import box_stats, exact_quantiles, histogram, kernel_density
 from salesforge.plans import series as SE
 from tests.conftest import data_dir
@@ -179,3 +180,20 @@ def test_kernel_density_matches_numpy(spark):
 def test_market_series_autocorrelation_runs_on_tables(spark):
     out = SE.autocorrelation(spark, data_dir("sf0.001"))
     assert out.where(F.col("market").isNull()).count() == 13
+
+
+def test_correlations_reduce_rows_in_their_tasks(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(1e6, 1.0, 400)
+    y = x + rng.normal(size=400)
+    rows = [(float(a), None if i % 7 == 0 else float(b), 0.1, None) for i, (a, b) in enumerate(zip(x, y))]
+    out = correlation_matrix(spark.createDataFrame(rows, "x double, y double, same double, none double").repartition(5), ["x", "y", "same", "none"])
+    got = {(r["x"], r["y"]): (r["n"], r["r"]) for r in out.collect()}
+    known = np.arange(400) % 7 != 0
+    assert len(got) == 16
+    assert got["x", "y"] == got["y", "x"] == (known.sum(), pytest.approx(np.corrcoef(x[known], y[known])[0, 1], rel=1e-9))
+    assert got["x", "x"] == (400, pytest.approx(1.0))
+    assert got["x", "same"] == got["same", "same"] == (400, None)
+    assert got["x", "none"] == got["none", "none"] == (0, None)
+    # rows are not copied once per pair: the only explode turns pairs round
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Generate ") == 1
